@@ -101,9 +101,14 @@ def unwrap_metrics(metrics: Column) -> Column:
 
 
 def last_token(text: Column) -> Column:
-    """Last whitespace-separated token, or null when there is none."""
-    pattern = "([^" + _WS_CLASS + "]+)[" + _WS_CLASS + "]*$"
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    """Last whitespace-separated token, or null when there is none.
+
+    Trim, then split on whitespace runs and take the last piece: linear in
+    the text length (an end-anchored regex search would backtrack from every
+    position of a long text).
+    """
+    pieces = F.split(strip_ws(text), "[" + _WS_CLASS + "]+", -1)
+    return F.nullif(F.element_at(pieces, -1), F.lit(""))
 
 
 def parse_number(token: Column) -> Column:

@@ -59,33 +59,55 @@ def bad_level_lines(accepted: DataFrame) -> DataFrame:
     return accepted.where(~F.col("type_msg").isin(*LEVELS))
 
 
-def rejected_log_files(accepted: DataFrame) -> DataFrame:
-    """``file_name`` of every file with a line outside the level domain."""
-    return bad_level_lines(accepted).select("file_name").distinct()
-
+def dedupe_per_file(accepted: DataFrame) -> DataFrame:
+    """One kept event per file and id, plus ``bad_level``: whether any of the
+    file's lines for that id has a level outside ERROR/WARNING.
 
-def loadable_lines(accepted: DataFrame) -> DataFrame:
-    """Accepted lines of the files that are not rejected."""
-    return accepted.join(rejected_log_files(accepted), "file_name", "left_anti")
+    Columns: ``file_name``, ``id``, ``arrived_at``, ``sensor_id``, ``ts_utc``,
+    ``type_msg``, ``temperature``, ``vibration`` (readings still doubles) and
+    ``bad_level``. Repeated lines collapse map-side before the shuffle.
+    """
+    payload = ["arrived_at", "sensor_id", "ts_utc", "type_msg", "temperature", "vibration"]
+    picked = accepted.groupBy("file_name", "id").agg(
+        _pick(keep_order(), payload).alias("_k"),
+        F.max(~F.col("type_msg").isin(*LEVELS)).alias("bad_level"),
+    )
+    return picked.select("file_name", "id", *[F.col("_k." + p).alias(p) for p in payload], "bad_level")
 
 
-def dedupe_per_file(accepted: DataFrame) -> DataFrame:
-    """One kept event per file and id: ``file_name``, ``arrived_at`` and the
-    event columns (readings still doubles)."""
-    payload = ["arrived_at", "sensor_id", "ts_utc", "type_msg", "temperature", "vibration"]
-    picked = accepted.groupBy("file_name", "id").agg(_pick(keep_order(), payload).alias("_k"))
-    return picked.select("file_name", "id", *[F.col("_k." + p).alias(p) for p in payload])
+def rejected_files(kept: DataFrame) -> DataFrame:
+    """``file_name`` of every file with an accepted line outside the level
+    domain, from :func:`dedupe_per_file` output."""
+    return kept.where("bad_level").select("file_name").distinct()
 
 
-def first_run_events(loadable: DataFrame) -> DataFrame:
-    """For every id, the event kept by the first run that has it.
+def loadable_events(kept: DataFrame) -> DataFrame:
+    """Kept events of the files that are not rejected.
 
-    Equivalent to deduplicating each run and then taking the earliest run,
-    but done in one aggregation keyed by id.
+    The rejected-file list has one row per rejected file, so Spark
+    broadcasts it once its size is known at run time.
     """
-    order = [F.col("arrived_at"), F.col("file_name"), *keep_order()]
+    return kept.join(rejected_files(kept), "file_name", "left_anti")
+
+
+def rejected_log_files(accepted: DataFrame) -> DataFrame:
+    """``file_name`` of every file with a line outside the level domain."""
+    return rejected_files(dedupe_per_file(accepted))
+
+
+def first_run_events(kept: DataFrame) -> DataFrame:
+    """For every id, the event kept by the first run (arrival, then file
+    name) that has it, from per-file kept events."""
     payload = ["file_name", "arrived_at", "type_msg", "sensor_id", "temperature", "vibration", "ts_utc"]
-    picked = loadable.groupBy("id").agg(_pick(order, payload).alias("_k"))
+    picked = kept.groupBy("id").agg(_pick([F.col("arrived_at"), F.col("file_name")], payload).alias("_k"))
+    return picked.select("id", *[F.col("_k." + p).alias(p) for p in payload])
+
+
+def best_events(kept: DataFrame) -> DataFrame:
+    """For every id, the event preferred across all files at once (level,
+    then readings), ignoring arrival order."""
+    payload = ["type_msg", "sensor_id", "temperature", "vibration", "ts_utc"]
+    picked = kept.groupBy("id").agg(_pick(keep_order(), payload).alias("_k"))
     return picked.select("id", *[F.col("_k." + p).alias(p) for p in payload])
 
 
@@ -109,11 +131,20 @@ def plan_bronze_inserts(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``accepted``: accepted lines of matching log files (all runs of the load).
     ``stored``: the bronze table before the load (only ``id`` is read).
+    The lines are parsed once: the per-file dedupe feeds both the list of
+    rejected files and the choice of the first run per id.
     """
-    first = first_run_events(loadable_lines(accepted))
+    first = first_run_events(loadable_events(dedupe_per_file(accepted)))
     return to_bronze_types(unseen(first, stored)).select("file_name", *BRONZE_COLUMNS)
 
 
+def plan_backfill(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows a one-batch load of all files appends: one event per id chosen
+    across files by level and readings, minus stored ids."""
+    best = best_events(loadable_events(dedupe_per_file(accepted)))
+    return to_bronze_types(unseen(best, stored)).select(*BRONZE_COLUMNS)
+
+
 def key_conflicts(accepted: DataFrame) -> DataFrame:
     """Ids with both an ERROR and a WARNING line inside one file."""
     counts = accepted.groupBy("file_name", "id").agg(
@@ -130,7 +161,7 @@ def shadowed_failures(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     the row its first run inserted. Each such id is reported once, with the
     first run in which it was shadowed.
     """
-    kept = dedupe_per_file(loadable_lines(accepted))
+    kept = loadable_events(dedupe_per_file(accepted))
     run = F.struct("arrived_at", "file_name")
     first = kept.groupBy("id").agg(F.min(F.struct(run.alias("r"), F.col("type_msg"))).alias("_f")).select(
         "id", F.col("_f.r").alias("_first_run"), F.col("_f.type_msg").alias("_first_type")

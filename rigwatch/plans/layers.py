@@ -65,9 +65,24 @@ def unresolved(enriched: DataFrame) -> DataFrame:
     )
 
 
-def resolved_or_nothing(enriched: DataFrame) -> DataFrame:
-    """All enriched failures when every one resolves, otherwise none."""
-    return enriched.where(~unresolved(enriched).exists())
+def unresolved_sensors(bronze: DataFrame, sensors: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Sensors with failures that do not resolve to an assignment and a
+    complete equipment row. Checked per distinct failing sensor, which is far
+    smaller than the failures themselves."""
+    failing = failures(bronze).select("sensor_id").distinct()
+    complete = sensors.select("sensor_id", "equipment_id").join(
+        equipment.where(F.col("name").isNotNull() & F.col("group_name").isNotNull()).select("equipment_id"),
+        "equipment_id",
+        "inner",
+    )
+    return failing.join(complete, "sensor_id", "left_anti")
+
+
+def resolved_or_nothing(
+    enriched: DataFrame, bronze: DataFrame, sensors: DataFrame, equipment: DataFrame
+) -> DataFrame:
+    """All enriched failures when every failure resolves, otherwise none."""
+    return enriched.where(~unresolved_sensors(bronze, sensors, equipment).exists())
 
 
 def sensor_failures(silver: DataFrame) -> DataFrame:
@@ -106,7 +121,16 @@ def gold_summary(silver: DataFrame) -> DataFrame:
     Silver is aggregated once, by sensor; everything else is computed on that
     small per-sensor table.
     """
-    per_sensor = sensor_failures(silver)
+    return gold_from_sensor_counts(sensor_failures(silver))
+
+
+def gold_from_sensor_counts(per_sensor: DataFrame) -> DataFrame:
+    """Gold from :func:`sensor_failures` output (one row per failing sensor).
+
+    The per-sensor table feeds the totals, the averages and both ranks, so
+    callers holding a large silver should materialise it first rather than
+    let each branch re-aggregate silver.
+    """
     totals = with_group_average(equipment_totals(per_sensor))
     ranked = rank_desc(per_sensor, ["equipment_id"], "sensor_failures", "sensor_rank_by_equipment")
     ranked = rank_desc(ranked, ["group_name"], "sensor_failures", "sensor_rank_by_equipment_group")

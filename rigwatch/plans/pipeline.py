@@ -20,7 +20,8 @@ from rigwatch.operators.parsing import accepted_lines, parse_log_lines
 from rigwatch.plans import event_loads as ev
 from rigwatch.plans import layers
 from rigwatch.plans.insert_only import InsertOnlyPlan, plan_insert_only
-from rigwatch.sources.deliveries import Deliveries, read_deliveries
+from rigwatch.session import materialize
+from rigwatch.sources.deliveries import Deliveries, read_deliveries, spread_over_cores
 
 # Sensor-assignment files are recognised by a name with this text and suffix.
 SENSOR_FILE_PART = "equipment_sensors"
@@ -95,7 +96,7 @@ class Refinement:
     @cached_property
     def parsed_lines(self) -> DataFrame:
         """Every log line, parsed, with its rejection reason."""
-        return parse_log_lines(self.d.log_lines)
+        return parse_log_lines(spread_over_cores(self.d.log_lines, "line_id"))
 
     @cached_property
     def run_lines(self) -> DataFrame:
@@ -105,7 +106,7 @@ class Refinement:
     @cached_property
     def run_accepted(self) -> DataFrame:
         """Accepted lines of matching log files."""
-        return accepted_lines(parse_log_lines(self.run_lines))
+        return accepted_lines(parse_log_lines(spread_over_cores(self.run_lines, "line_id")))
 
     # -- bronze -------------------------------------------------------------
     @cached_property
@@ -121,23 +122,52 @@ class Refinement:
         """Events the log load appends, with the inserting file's name."""
         return ev.plan_bronze_inserts(self.run_accepted, self.d.stored_events)
 
+    @cached_property
+    def inserted(self) -> DataFrame:
+        """The bronze inserts, computed once for the stages built on them.
+
+        This is what the bronze load writes; silver, gold and the run
+        reports all start from it, so it is materialised (in the shared
+        checkpoint folder) instead of re-parsing the log for each of them.
+        """
+        return materialize(self.bronze_inserts)
+
     @cached_property
     def bronze(self) -> DataFrame:
         """Stored events plus the events this load inserts."""
         stored = self.d.stored_events.select(*ev.BRONZE_COLUMNS)
-        return stored.unionByName(self.bronze_inserts.select(*ev.BRONZE_COLUMNS))
+        return stored.unionByName(self.inserted.select(*ev.BRONZE_COLUMNS))
+
+    @cached_property
+    def equipment(self) -> DataFrame:
+        """The bronze equipment table after the load, computed once.
+
+        Dimension tables are small; materialising them keeps the planning of
+        insert-only runs out of every later join.
+        """
+        return materialize(self.equipment_load.final)
+
+    @cached_property
+    def sensors(self) -> DataFrame:
+        """The bronze sensor-assignment table after the load, computed once."""
+        return materialize(self.sensor_load.final)
 
     # -- silver and gold ----------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
         """Every bronze failure with its equipment, nulls where unknown."""
-        return layers.enrich_failures(self.bronze, self.sensor_load.final, self.equipment_load.final)
+        return layers.enrich_failures(self.bronze, self.sensors, self.equipment)
 
     @cached_property
     def silver(self) -> DataFrame:
         """Silver as the load would leave it, starting from empty."""
-        return layers.resolved_or_nothing(self.enriched)
+        return layers.resolved_or_nothing(self.enriched, self.bronze, self.sensors, self.equipment)
+
+    @cached_property
+    def sensor_counts(self) -> DataFrame:
+        """Failures per sensor, one row per failing sensor, computed once."""
+        return materialize(layers.sensor_failures(self.silver))
 
     @cached_property
     def gold(self) -> DataFrame:
-        return layers.gold_summary(self.silver)
+        return layers.gold_from_sensor_counts(self.sensor_counts)

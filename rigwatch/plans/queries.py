@@ -21,8 +21,10 @@ from rigwatch.operators.dimensions import scan_equipment_json as _scan_equipment
 from rigwatch.operators.dimensions import scan_sensors_csv as _scan_sensors
 from rigwatch.operators.sequencing import approx_distinct_by, sequence
 from rigwatch.plans import event_loads as ev
-from rigwatch.plans import layers
+from rigwatch.plans import jobs, layers
 from rigwatch.plans.pipeline import Refinement
+from rigwatch.session import scratch_path
+from rigwatch.sources import store as S
 from rigwatch.sources.deliveries import read_deliveries
 
 # Patterns of the report page's filter boxes used by filter_report_by_patterns.
@@ -165,23 +167,18 @@ def backfill_bronze_events(spark: SparkSession, folder: str) -> DataFrame:
     files by level and readings alone, not by arrival.
     """
     refine = _refine(spark, folder)
-    loadable = ev.loadable_lines(refine.run_accepted)
-    payload = ["type_msg", "sensor_id", "temperature", "vibration", "ts_utc"]
-    order = [c.alias(f"_o{i}") for i, c in enumerate(ev.keep_order())]
-    kept = loadable.groupBy("id").agg(F.min(F.struct(*order, *payload)).alias("_k"))
-    kept = kept.select("id", *[F.col("_k." + p).alias(p) for p in payload])
-    return ev.to_bronze_types(ev.unseen(kept, refine.d.stored_events)).select(*ev.BRONZE_COLUMNS)
+    return ev.plan_backfill(refine.run_accepted, refine.d.stored_events)
 
 
 def load_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 50 inserted rows per log run, smallest ids first."""
-    return ev.preview_per_run(_refine(spark, folder).bronze_inserts)
+    return ev.preview_per_run(_refine(spark, folder).inserted)
 
 
 def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows received and inserted by every run of the three bronze loads."""
     refine = _refine(spark, folder)
-    logs = ev.run_row_counts(refine.run_lines, refine.bronze_inserts).withColumn("kind", F.lit("log"))
+    logs = ev.run_row_counts(refine.run_lines, refine.inserted).withColumn("kind", F.lit("log"))
     equip = refine.equipment_load.runs.withColumn("kind", F.lit("equipment"))
     sens = refine.sensor_load.runs.withColumn("kind", F.lit("sensors"))
     cols = ["kind", "file_name", "rows_in", "rows_inserted"]
@@ -300,20 +297,20 @@ def approx_failing_sensors_by_group(spark: SparkSession, folder: str) -> DataFra
 
 
 def failures_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
-    per_sensor = layers.sensor_failures(_refine(spark, folder).silver)
+    per_sensor = _refine(spark, folder).sensor_counts
     return per_sensor.select("equipment_id", "sensor_id", "sensor_failures", "group_name")
 
 
 def failures_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.equipment_totals(layers.sensor_failures(_refine(spark, folder).silver))
+    return layers.equipment_totals(_refine(spark, folder).sensor_counts)
 
 
 def avg_failures_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.group_averages(layers.equipment_totals(layers.sensor_failures(_refine(spark, folder).silver)))
+    return layers.group_averages(layers.equipment_totals(_refine(spark, folder).sensor_counts))
 
 
 def attach_group_average(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.with_group_average(layers.equipment_totals(layers.sensor_failures(_refine(spark, folder).silver)))
+    return layers.with_group_average(layers.equipment_totals(_refine(spark, folder).sensor_counts))
 
 
 def rank_sensors_in_equipment(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,6 +327,23 @@ def build_gold_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _refine(spark, folder).gold
 
 
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every load stage into a new store and return its gold table.
+
+    The store lives in a fresh folder below the shared checkpoint folder;
+    the events stored before these deliveries are its bronze seed. A stage
+    whose check fails stops the run, and gold keeps its previous (here:
+    empty) contents.
+    """
+    d = read_deliveries(spark, folder)
+    store = S.LayerStore(spark, scratch_path(spark, "refresh"), seeds={S.BRONZE_EVENTS: d.stored_events})
+    try:
+        jobs.refresh_all(store, d)
+    except Q.CheckFailed:
+        pass
+    return store.read(S.GOLD_SUMMARY)
+
+
 def equipment_without_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Stored equipment with no failure in silver."""
     refine = _refine(spark, folder)
@@ -343,7 +357,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     def count(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("layer"), "rows")
 
-    inserted = refine.bronze_inserts
+    inserted = refine.inserted
     parts = [
         count("log_lines", refine.run_lines),
         count("accepted_lines", refine.run_accepted),
