@@ -78,7 +78,10 @@ def dedupe_per_file(accepted: DataFrame) -> DataFrame:
 def rejected_files(kept: DataFrame) -> DataFrame:
     """``file_name`` of every file with an accepted line outside the level
     domain, from :func:`dedupe_per_file` output."""
-    return kept.where("bad_level").select("file_name").distinct()
+    # Reading type_msg keeps the kept-row aggregate intact in this branch, so
+    # it stays identical to the one loadable_events reads and Spark reuses
+    # one shuffle for both instead of parsing the log twice.
+    return kept.where(F.col("bad_level") & F.col("type_msg").isNotNull()).select("file_name").distinct()
 
 
 def loadable_events(kept: DataFrame) -> DataFrame:
@@ -87,7 +90,9 @@ def loadable_events(kept: DataFrame) -> DataFrame:
     The rejected-file list has one row per rejected file, so Spark
     broadcasts it once its size is known at run time.
     """
-    return kept.join(rejected_files(kept), "file_name", "left_anti")
+    # bad_level is read here for the same reason type_msg is read above.
+    both = kept.where(F.col("bad_level").isNotNull())
+    return both.join(rejected_files(kept), "file_name", "left_anti").drop("bad_level")
 
 
 def rejected_log_files(accepted: DataFrame) -> DataFrame:

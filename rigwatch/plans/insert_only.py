@@ -68,8 +68,11 @@ def plan_insert_only(
     ``records``.
     """
     run = F.struct(*[F.col(c) for c in run_order])
-    recs = records.withColumn("_run", run).withColumn(
-        "_incomplete", reduce(lambda a, b: a | b, [F.col(v).isNull() for v in values])
+    # Deliveries are parsed once; every later step reads the parsed records.
+    recs = materialize(
+        records.withColumn("_run", run).withColumn(
+            "_incomplete", reduce(lambda a, b: a | b, [F.col(v).isNull() for v in values])
+        )
     )
     stored_keys = stored.select(F.col(key).alias("_skey"), F.lit(True).alias("_stored"))
 

@@ -40,9 +40,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the shared checkpoint folder, so the result
-    survives the loss of the executors that computed it.
+    The rows are written as Parquet to a new folder below the shared
+    checkpoint folder and read back, so later steps neither recompute them
+    nor depend on the executors that computed them, and still get column
+    pruning and filter pushdown. Without a checkpoint folder (a bare local
+    session) the rows are cached instead.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return df.persist()
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
