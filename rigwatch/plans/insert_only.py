@@ -105,13 +105,35 @@ def plan_insert_only(
         per_run.where(~F.col("_null_key")).select("_run"), "_run", "left_semi"
     )
 
-    clean = per_run.where(~F.col("_null_key")).join(problems, "_run", "left_anti").select("_run")
-    doubtful = per_run.where(~F.col("_null_key")).join(problems, "_run", "left_semi").select("_run")
-
-    accepted = clean
-    if not doubtful.isEmpty():
+    loadable = per_run.where(~F.col("_null_key")).select("_run")
+    clean = loadable.join(problems, "_run", "left_anti").withColumn("_clean", F.lit(True))
+    # One pass settles most doubtful runs from two per-key minimums (never
+    # pairs of runs): a problem key held by an earlier clean run is covered;
+    # one held by no earlier run at all can never be. Runs that depend on
+    # another doubtful run are left to the fixpoint loop below.
+    earliest = (
+        membership.join(clean, "_run", "left")
+        .groupBy(key)
+        .agg(
+            F.min(F.when(F.col("_clean"), F.col("_run"))).alias("_min_clean"),
+            F.min("_run").alias("_min_any"),
+        )
+    )
+    verdict = (
+        problems.join(loadable, "_run", "left_semi")
+        .join(earliest, key, "left")
+        .groupBy("_run")
+        .agg(
+            F.bool_and(F.coalesce(F.col("_min_clean") < F.col("_run"), F.lit(False))).alias("_covered"),
+            F.bool_or(~F.coalesce(F.col("_min_any") < F.col("_run"), F.lit(False))).alias("_hopeless"),
+        )
+    )
+    verdict = materialize(verdict)
+    accepted = clean.select("_run").unionByName(verdict.where("_covered").select("_run"))
+    undecided = verdict.where(~F.col("_covered") & ~F.col("_hopeless")).select("_run")
+    if not undecided.isEmpty():
         accepted = materialize(accepted)
-        pending = problems.join(doubtful, "_run", "left_semi")
+        pending = problems.join(undecided, "_run", "left_semi")
         while True:
             first_accepted = (
                 membership.join(accepted, "_run", "left_semi")
@@ -127,7 +149,7 @@ def plan_insert_only(
             newly = materialize(status.where("_ok").select("_run"))
             if newly.isEmpty():
                 break
-            accepted = materialize(accepted.unionByName(newly))
+            accepted = accepted.unionByName(newly)
 
     accepted_runs = accepted.withColumn("_accepted", F.lit(True))
     in_accepted = recs.where(F.col(key).isNotNull()).join(accepted_runs, "_run", "inner")

@@ -10,13 +10,12 @@ library and formulation), so a mistake has to be made twice to pass.
 from __future__ import annotations
 
 # Unicode whitespace stripped from line and field ends, as DuckDB string
-# expressions and as an RE2 character class.
+# expressions (the token patterns below spell the same set as an RE2 class).
 _WS_CHARS = (
     "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||"
     "chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||"
     "chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)"
 )
-_WS_RE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NUM_RE = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))"
 _TS_RE = r"^\[([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?\]"
 
@@ -167,3 +166,89 @@ FROM first_run WHERE id NOT IN (SELECT id FROM event_store)
 SEQUENCE_STORED_EVENTS_SQL = """
 SELECT id, row_number() OVER (ORDER BY ts_utc, id) AS rn FROM event_store
 """
+
+# One kept line per (file, id): ERROR first, then level text, temperature,
+# vibration (NaN sorts last in DuckDB, as in Spark).
+_KEPT = f"""
+{_RUN_LINES},
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY file_name, id
+      ORDER BY type_msg <> 'ERROR', type_msg, temperature, vibration) AS k
+    FROM run_lines
+  ) WHERE k = 1
+)"""
+
+DEDUPE_EVENTS_SQL = f"""
+{_KEPT}
+SELECT file_name, id, type_msg, sensor_id, temperature, vibration, ts_utc FROM kept
+"""
+
+UNSEEN_EVENTS_SQL = f"""
+{_KEPT}
+SELECT file_name, id, type_msg, sensor_id, temperature, vibration, ts_utc FROM kept
+WHERE id NOT IN (SELECT id FROM event_store)
+"""
+
+BACKFILL_BRONZE_EVENTS_SQL = f"""
+{_RUN_LINES},
+refused AS (SELECT DISTINCT file_name FROM run_lines WHERE type_msg NOT IN ('ERROR', 'WARNING')),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id ORDER BY type_msg <> 'ERROR', type_msg, temperature, vibration) AS k
+    FROM run_lines WHERE file_name NOT IN (SELECT file_name FROM refused)
+  ) WHERE k = 1
+)
+SELECT id, type_msg, sensor_id, CAST(temperature AS FLOAT) AS temperature,
+       CAST(vibration AS FLOAT) AS vibration, ts_utc
+FROM best WHERE id NOT IN (SELECT id FROM event_store)
+"""
+
+# Replaying the runs: an id kept as ERROR by some run but already stored as a
+# WARNING (before the load, or by its first run) is shadowed; report its
+# first such run.
+SHADOWED_FAILURES_SQL = f"""
+{_KEPT},
+refused AS (SELECT DISTINCT file_name FROM run_lines WHERE type_msg NOT IN ('ERROR', 'WARNING')),
+good AS (SELECT * FROM kept WHERE file_name NOT IN (SELECT file_name FROM refused)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, file_name) AS run_rank FROM good
+),
+firsts AS (SELECT id, type_msg AS first_type FROM ranked WHERE run_rank = 1),
+shadowed AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY r.arrived_at, r.file_name) AS s
+  FROM ranked r
+  JOIN firsts f ON f.id = r.id
+  LEFT JOIN event_store e ON e.id = r.id
+  WHERE r.type_msg = 'ERROR'
+    AND coalesce(e.type_msg, f.first_type) = 'WARNING'
+    AND (e.id IS NOT NULL OR r.run_rank > 1)
+)
+SELECT id, sensor_id, ts_utc, file_name FROM shadowed WHERE s = 1
+"""
+
+FILTER_FAILURES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT line_id, id, sensor_id, temperature, vibration, ts_utc FROM events
+WHERE reason IS NULL AND type_msg = 'ERROR'
+"""
+
+PROJECT_TO_BRONZE_SCHEMA_SQL = f"""
+WITH {PARSED_CTE}
+SELECT line_id, id, type_msg, sensor_id, CAST(temperature AS FLOAT) AS temperature,
+       CAST(vibration AS FLOAT) AS vibration, ts_utc
+FROM events WHERE reason IS NULL
+"""
+
+LOAD_PREVIEW_SQL = LOAD_BRONZE_EVENTS_SQL.replace(
+    "SELECT id, type_msg, sensor_id, CAST(temperature AS FLOAT) AS temperature,\n       CAST(vibration AS FLOAT) AS vibration, ts_utc\nFROM first_run WHERE id NOT IN (SELECT id FROM event_store)",
+    """, inserted AS (
+  SELECT file_name, id, type_msg, sensor_id, CAST(temperature AS FLOAT) AS temperature,
+         CAST(vibration AS FLOAT) AS vibration, ts_utc,
+         row_number() OVER (PARTITION BY file_name ORDER BY id) AS p
+  FROM first_run WHERE id NOT IN (SELECT id FROM event_store)
+)
+SELECT file_name, id, type_msg, sensor_id, temperature, vibration, ts_utc FROM inserted WHERE p <= 50""",
+)

@@ -18,6 +18,13 @@ CASES = {
     "event_key_conflicts": (q.event_key_conflicts, oracle.EVENT_KEY_CONFLICTS_SQL),
     "load_bronze_events": (q.load_bronze_events, oracle.LOAD_BRONZE_EVENTS_SQL),
     "sequence_stored_events": (q.sequence_stored_events, oracle.SEQUENCE_STORED_EVENTS_SQL),
+    "dedupe_events": (q.dedupe_events, oracle.DEDUPE_EVENTS_SQL),
+    "unseen_events": (q.unseen_events, oracle.UNSEEN_EVENTS_SQL),
+    "backfill_bronze_events": (q.backfill_bronze_events, oracle.BACKFILL_BRONZE_EVENTS_SQL),
+    "shadowed_failures": (q.shadowed_failures, oracle.SHADOWED_FAILURES_SQL),
+    "filter_failures": (q.filter_failures, oracle.FILTER_FAILURES_SQL),
+    "project_to_bronze_schema": (q.project_to_bronze_schema, oracle.PROJECT_TO_BRONZE_SCHEMA_SQL),
+    "load_preview": (q.load_preview, oracle.LOAD_PREVIEW_SQL),
 }
 
 
