@@ -60,8 +60,13 @@ def timestamp_text(stripped: Column) -> Column:
 
 
 def timestamp_numbers(ts_text: Column) -> Column:
-    """Digit groups of :func:`timestamp_text`: [y, m, d] or [y, m, d, h, mi, s]."""
-    return F.regexp_extract_all(ts_text, F.lit("[0-9]+"), 0)
+    """Digit groups of :func:`timestamp_text`: [y, m, d] or [y, m, d, h, mi, s].
+
+    The separators are mapped to spaces and the text split on one space,
+    which needs no regular expression per row.
+    """
+    spaced = F.translate(F.translate(ts_text, "[]", ""), "-/T:", "    ")
+    return F.split(spaced, " ", -1)
 
 
 def timestamp_from_numbers(nums: Column) -> Column:
@@ -103,12 +108,14 @@ def unwrap_metrics(metrics: Column) -> Column:
 def last_token(text: Column) -> Column:
     """Last whitespace-separated token, or null when there is none.
 
-    Trim, then split on whitespace runs and take the last piece: linear in
-    the text length (an end-anchored regex search would backtrack from every
-    position of a long text).
+    The text is trimmed and reversed so the token becomes a prefix, read with
+    a start-anchored pattern: linear in the text length, with the pattern
+    compiled once (splitting on a whitespace class would compile a pattern
+    per row, and an end-anchored search backtracks from every position).
     """
-    pieces = F.split(strip_ws(text), "[" + _WS_CLASS + "]+", -1)
-    return F.nullif(F.element_at(pieces, -1), F.lit(""))
+    backwards = F.reverse(strip_ws(text))
+    token = F.reverse(F.regexp_extract(backwards, "^[^" + _WS_CLASS + "]+", 0))
+    return F.nullif(token, F.lit(""))
 
 
 def parse_number(token: Column) -> Column:
