@@ -19,7 +19,7 @@ re-running after a failure or a lost executor neither repeats nor loses rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,13 @@ from rigwatch.sources.deliveries import Deliveries, spread_over_cores
 
 @dataclass
 class StageResult:
-    """What a stage did: rows it inserted and any deliveries it refused."""
+    """What a stage did: rows it inserted and the deliveries it refused
+    (a DataFrame of ``file_name``, left lazy)."""
 
     stage: str
     rows_inserted: int = 0
     skipped: bool = False
-    refused: list[str] = field(default_factory=list)
+    refused: DataFrame | None = None
 
 
 def _report(store: S.LayerStore, stage: str, kind: str, runs: DataFrame) -> None:
@@ -67,11 +68,9 @@ def _dimension_load(store: S.LayerStore, plan, table: str, key: str, stage: str,
     runs = materialize(
         plan.runs.withColumn("status", F.when(F.col("accepted"), "loaded").otherwise(F.col("reason")))
     )
-    cols = [c.strip().split(" ")[0] for c in S.SCHEMAS[table].split(",")]
-    n = store.append(inserted.select(*cols), table) if not inserted.isEmpty() else 0
+    n = store.append(S.project(inserted, table), table) if not inserted.isEmpty() else 0
     _report(store, stage, kind, runs)
-    refused = [r.file_name for r in runs.where(~F.col("accepted")).select("file_name").collect()]
-    return StageResult(stage, n, refused=refused)
+    return StageResult(stage, n, refused=runs.where(~F.col("accepted")).select("file_name"))
 
 
 def load_bronze_equipment(store: S.LayerStore, docs: DataFrame) -> StageResult:
@@ -102,19 +101,18 @@ def load_bronze_events(store: S.LayerStore, log_lines: DataFrame) -> StageResult
     )
     accepted = accepted_lines(parsed)
     kept = materialize(ev.dedupe_per_file(accepted))
-    refused = [r.file_name for r in ev.rejected_files(kept).collect()]
     first = ev.first_run_events(ev.loadable_events(kept))
     stored = store.read(S.BRONZE_EVENTS)
     inserts = materialize(ev.to_bronze_types(ev.unseen(first, stored)).select("file_name", *ev.BRONZE_COLUMNS))
     Q.require_empty(Q.level_violations(inserts), "bronze events: level outside ERROR/WARNING")
     Q.require_empty(Q.key_not_unique(inserts, ["id"]), "bronze events: duplicate id")
-    n = store.append(inserts.select(*ev.BRONZE_COLUMNS), S.BRONZE_EVENTS)
+    n = store.append(S.project(inserts, S.BRONZE_EVENTS), S.BRONZE_EVENTS)
     counts = ev.run_row_counts(lines, inserts).join(
         ev.rejected_files(kept).withColumn("_refused", F.lit(True)), "file_name", "left"
     )
     runs = counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded"))
     _report(store, "bronze_events", "log", runs)
-    return StageResult("bronze_events", n, refused=refused)
+    return StageResult("bronze_events", n, refused=ev.rejected_files(kept))
 
 
 def load_silver_failures(store: S.LayerStore) -> StageResult:
@@ -133,7 +131,7 @@ def load_silver_failures(store: S.LayerStore) -> StageResult:
         layers.enrich_failures(new, store.read(S.BRONZE_SENSORS), store.read(S.BRONZE_EQUIPMENT))
     )
     Q.require_empty(layers.unresolved(enriched).select("id", "sensor_id", "equipment_id"), "silver: unresolved failures")
-    n = store.append(enriched, S.SILVER_FAILURES)
+    n = store.append(S.project(enriched, S.SILVER_FAILURES), S.SILVER_FAILURES)
     return StageResult("silver", n)
 
 

@@ -49,6 +49,18 @@ SCHEMAS = {
 _VERSION = re.compile(r"version=(\d+)$")
 
 
+def columns(table: str) -> list[str]:
+    """Column names of a layer table, in stored order."""
+    return [c.strip().split(" ")[0] for c in SCHEMAS[table].split(",")]
+
+
+def project(df: DataFrame, table: str) -> DataFrame:
+    """Select and type ``df``'s columns as the layer ``table`` stores them
+    (for instance, readings parsed as doubles become 4-byte floats)."""
+    types = [c.strip().split(" ", 1) for c in SCHEMAS[table].split(",")]
+    return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in types])
+
+
 class LayerStore:
     """Tables of the three layers under one root folder (local or shared)."""
 
@@ -89,7 +101,7 @@ class LayerStore:
     def read(self, table: str) -> DataFrame:
         """The table's current rows: its seed, plus appended or latest
         snapshot rows; empty (with the table's schema) when nothing is stored."""
-        schema_cols = [c.strip().split(" ")[0] for c in SCHEMAS[table].split(",")]
+        schema_cols = columns(table)
         parts = []
         if table in self.seeds:
             parts.append(self.seeds[table].select(*schema_cols))

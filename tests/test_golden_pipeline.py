@@ -110,10 +110,10 @@ def test_bad_dimension_deliveries_are_refused_whole(spark, scratch):
         [[{"equipment_id": 5, "name": "X", "group_name": "G"}, {"equipment_id": 5, "name": "X", "group_name": "G"}]],
     )
     res = jobs.load_bronze_equipment(store, twice)
-    assert res.rows_inserted == 0 and len(res.refused) == 1
+    assert res.rows_inserted == 0 and res.refused.count() == 1
     bad_csv = sensor_files(spark, {"equipment_sensors_20240101_1.csv": ["x,50", "1,51"]})
     res = jobs.load_bronze_sensors(store, bad_csv)
-    assert res.rows_inserted == 0 and len(res.refused) == 1
+    assert res.rows_inserted == 0 and res.refused.count() == 1
 
 
 def test_unresolved_failure_blocks_silver(spark, scratch):
