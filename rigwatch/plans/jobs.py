@@ -102,7 +102,8 @@ def load_bronze_events(store: S.LayerStore, log_lines: DataFrame) -> StageResult
     accepted = accepted_lines(parsed)
     kept = materialize(ev.dedupe_per_file(accepted))
     first = ev.first_run_events(ev.loadable_events(kept))
-    stored = store.read(S.BRONZE_EVENTS)
+    # Only stored keys of the days this batch touches can collide with it.
+    stored = store.read_for_dates(S.BRONZE_EVENTS, kept.select(F.to_date("ts_utc").alias(S.EVENT_DATE)))
     inserts = materialize(ev.to_bronze_types(ev.unseen(first, stored)).select("file_name", *ev.BRONZE_COLUMNS))
     Q.require_empty(Q.level_violations(inserts), "bronze events: level outside ERROR/WARNING")
     Q.require_empty(Q.key_not_unique(inserts, ["id"]), "bronze events: duplicate id")
@@ -125,8 +126,7 @@ def load_silver_failures(store: S.LayerStore) -> StageResult:
     bronze = store.read(S.BRONZE_EVENTS)
     if bronze.isEmpty():
         return StageResult("silver", skipped=True)
-    silver = store.read(S.SILVER_FAILURES)
-    new = bronze.join(silver.select("id"), "id", "left_anti")
+    new = bronze.join(store.read(S.SILVER_FAILURES).select("id"), "id", "left_anti")
     enriched = materialize(
         layers.enrich_failures(new, store.read(S.BRONZE_SENSORS), store.read(S.BRONZE_EQUIPMENT))
     )

@@ -48,6 +48,12 @@ SCHEMAS = {
 
 _VERSION = re.compile(r"version=(\d+)$")
 
+# Event tables are stored partitioned by the event's calendar day. An event
+# key embeds its timestamp, so a load only needs the stored keys of the days
+# it touches, and Spark can skip every other day's files.
+DATE_PARTITIONED = {BRONZE_EVENTS: "ts_utc", SILVER_FAILURES: "ts_utc"}
+EVENT_DATE = "event_date"
+
 
 def columns(table: str) -> list[str]:
     """Column names of a layer table, in stored order."""
@@ -110,11 +116,39 @@ class LayerStore:
             parts.append(self.spark.read.parquet(f"{self.path(table)}/version={versions[-1]}").select(*schema_cols))
         else:
             fs, hpath = self._fs(self.path(table))
-            if fs.exists(hpath) and any(
-                s.getPath().getName().endswith(".parquet") or s.getPath().getName().startswith("part-")
-                for s in fs.listStatus(hpath)
-            ):
-                parts.append(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)).select(*schema_cols))
+            if self._has_appends(table):
+                parts.append(self.spark.read.parquet(self.path(table)).select(*schema_cols))
+        if not parts:
+            return self.empty(table)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _has_appends(self, table: str) -> bool:
+        fs, hpath = self._fs(self.path(table))
+        return fs.exists(hpath) and any(
+            st.getPath().getName().startswith(("part-", EVENT_DATE + "=")) for st in fs.listStatus(hpath)
+        )
+
+    def read_for_dates(self, table: str, dates: DataFrame) -> DataFrame:
+        """The rows of an event table whose event day is in ``dates``
+        (one ``event_date`` column).
+
+        The day list is broadcast (it is bounded by the calendar span of the
+        batch, not by its size), so Spark prunes the stored day partitions at
+        run time and reads only the days the batch touches.
+        """
+        ts_col = DATE_PARTITIONED[table]
+        days = F.broadcast(dates.select(EVENT_DATE).distinct())
+        schema_cols = columns(table)
+        parts = []
+        if table in self.seeds:
+            seed = self.seeds[table].select(*schema_cols).withColumn(EVENT_DATE, F.to_date(ts_col))
+            parts.append(seed.join(days, EVENT_DATE, "left_semi").select(*schema_cols))
+        if self._has_appends(table):
+            stored = self.spark.read.parquet(self.path(table))
+            parts.append(stored.join(days, EVENT_DATE, "left_semi").select(*schema_cols))
         if not parts:
             return self.empty(table)
         out = parts[0]
@@ -130,7 +164,12 @@ class LayerStore:
         costs no second pass.
         """
         obs = Observation(f"append_{table.replace('/', '_')}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(table))
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if table in DATE_PARTITIONED:
+            observed = observed.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table]))
+            observed.write.mode("append").partitionBy(EVENT_DATE).parquet(self.path(table))
+        else:
+            observed.write.mode("append").parquet(self.path(table))
         return int(obs.get["rows"])
 
     def replace(self, df: DataFrame, table: str) -> int:
