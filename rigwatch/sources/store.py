@@ -163,10 +163,17 @@ class LayerStore:
         The count is observed during the write itself, so it is exact and
         costs no second pass.
         """
+        if df.isEmpty():
+            # Nothing to write; adaptive execution would drop the empty plan,
+            # metrics node included, so there would be no count to observe.
+            return 0
         obs = Observation(f"append_{table.replace('/', '_')}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if table in DATE_PARTITIONED:
-            observed = observed.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table]))
+            # Rebalance by day: one file per day per append instead of one per
+            # task and day, while adaptive execution still splits a hot day
+            # into several files.
+            observed = observed.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table])).hint("rebalance", EVENT_DATE)
             observed.write.mode("append").partitionBy(EVENT_DATE).parquet(self.path(table))
         else:
             observed.write.mode("append").parquet(self.path(table))
