@@ -252,3 +252,183 @@ LOAD_PREVIEW_SQL = LOAD_BRONZE_EVENTS_SQL.replace(
 )
 SELECT file_name, id, type_msg, sensor_id, temperature, vibration, ts_utc FROM inserted WHERE p <= 50""",
 )
+
+# Dimension loads replayed delivery by delivery with a recursive CTE that
+# carries the stored keys: the literal run-by-run rule.
+_DIMENSIONS = """
+eq_docs AS (
+  SELECT doc_id, delivered_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind
+  FROM equipment_json
+),
+eq_elems AS (
+  SELECT doc_id, delivered_at, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS e
+  FROM eq_docs WHERE kind = 'ARRAY'
+  UNION ALL
+  SELECT doc_id, delivered_at, CAST(body AS JSON) AS e FROM eq_docs WHERE kind = 'OBJECT'
+  UNION ALL
+  SELECT doc_id, delivered_at, NULL::JSON AS e FROM eq_docs WHERE kind IS NULL OR kind NOT IN ('ARRAY', 'OBJECT')
+),
+eq_recs AS (
+  SELECT doc_id, delivered_at,
+    CASE WHEN json_type(e, '$.equipment_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(e ->> '$.equipment_id' AS BIGINT) END AS k,
+    CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN e ->> '$.name' END AS v1,
+    CASE WHEN json_type(e, '$.group_name') = 'VARCHAR' THEN e ->> '$.group_name' END AS v2
+  FROM eq_elems
+),
+eq_runs AS (
+  SELECT d.run_no, list(struct_pack(k := r.k, v1 := r.v1, v2 := r.v2)) FILTER (WHERE r.doc_id IS NOT NULL) AS recs
+  FROM (SELECT doc_id, row_number() OVER (ORDER BY delivered_at, doc_id) AS run_no FROM equipment_json) d
+  LEFT JOIN eq_recs r ON r.doc_id = d.doc_id
+  GROUP BY d.run_no
+),
+eq_state AS (
+  SELECT 0 AS run_no, []::STRUCT(k BIGINT, v1 VARCHAR, v2 VARCHAR)[] AS stored
+  UNION ALL
+  SELECT r.run_no,
+    CASE WHEN ok THEN list_concat(s.stored, fresh) ELSE s.stored END
+  FROM eq_state s JOIN (
+    SELECT run_no, coalesce(recs, []) AS recs FROM eq_runs
+  ) r ON r.run_no = s.run_no + 1,
+  LATERAL (SELECT list_filter(r.recs, lambda x: x.k IS NULL OR NOT list_contains(list_transform(s.stored, lambda y: y.k), x.k)) AS fresh),
+  LATERAL (SELECT len(list_filter(fresh, lambda x: x.k IS NULL OR x.v1 IS NULL OR x.v2 IS NULL)) = 0
+                  AND len(list_distinct(list_transform(fresh, lambda x: x.k))) = len(fresh) AS ok)
+),
+equipment_final AS (
+  SELECT u.k AS equipment_id, u.v1 AS name, u.v2 AS group_name
+  FROM (SELECT stored FROM eq_state ORDER BY run_no DESC LIMIT 1), LATERAL (SELECT unnest(stored) AS u)
+),
+se_lines AS (
+  SELECT file_name, line_no, string_split(line, ',') AS f
+  FROM sensor_csv
+  WHERE contains(file_name, 'equipment_sensors') AND ends_with(file_name, '.csv') AND line_no > 1 AND line <> ''
+),
+se_recs AS (
+  SELECT file_name,
+    CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS k,
+    CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS v1
+  FROM se_lines
+),
+se_runs AS (
+  SELECT d.run_no, list(struct_pack(k := r.k, v1 := r.v1)) FILTER (WHERE r.file_name IS NOT NULL) AS recs
+  FROM (SELECT file_name, row_number() OVER (ORDER BY file_name) AS run_no FROM (
+          SELECT DISTINCT file_name FROM sensor_csv
+          WHERE contains(file_name, 'equipment_sensors') AND ends_with(file_name, '.csv'))) d
+  LEFT JOIN se_recs r ON r.file_name = d.file_name
+  GROUP BY d.run_no
+),
+se_state AS (
+  SELECT 0 AS run_no, []::STRUCT(k BIGINT, v1 BIGINT)[] AS stored
+  UNION ALL
+  SELECT r.run_no,
+    CASE WHEN ok THEN list_concat(s.stored, fresh) ELSE s.stored END
+  FROM se_state s JOIN (
+    SELECT run_no, coalesce(recs, []) AS recs FROM se_runs
+  ) r ON r.run_no = s.run_no + 1,
+  LATERAL (SELECT list_filter(r.recs, lambda x: x.k IS NULL OR NOT list_contains(list_transform(s.stored, lambda y: y.k), x.k)) AS fresh),
+  LATERAL (SELECT len(list_filter(fresh, lambda x: x.k IS NULL OR x.v1 IS NULL)) = 0
+                  AND len(list_distinct(list_transform(fresh, lambda x: x.k))) = len(fresh) AS ok)
+),
+sensors_final AS (
+  SELECT u.k AS sensor_id, u.v1 AS equipment_id
+  FROM (SELECT stored FROM se_state ORDER BY run_no DESC LIMIT 1), LATERAL (SELECT unnest(stored) AS u)
+)"""
+
+LOAD_BRONZE_EQUIPMENT_SQL = f"""
+WITH RECURSIVE {_DIMENSIONS}
+SELECT equipment_id, name, group_name FROM equipment_final
+"""
+
+LOAD_BRONZE_SENSORS_SQL = f"""
+WITH RECURSIVE {_DIMENSIONS}
+SELECT sensor_id, equipment_id FROM sensors_final
+"""
+
+# Bronze inserts as CTEs (the same rules as LOAD_BRONZE_EVENTS_SQL).
+_BRONZE = f"""{PARSED_CTE},
+run_lines AS (
+  SELECT * FROM events
+  WHERE reason IS NULL
+    AND contains(file_name, 'equipment_failure_sensors') AND ends_with(file_name, '.txt')
+),
+refused AS (SELECT DISTINCT file_name FROM run_lines WHERE type_msg NOT IN ('ERROR', 'WARNING')),
+kept_lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY file_name, id ORDER BY type_msg <> 'ERROR', type_msg, temperature, vibration) AS k
+    FROM run_lines WHERE file_name NOT IN (SELECT file_name FROM refused)
+  ) WHERE k = 1
+),
+first_lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, file_name) AS r FROM kept_lines
+  ) WHERE r = 1
+),
+bronze AS (
+  SELECT id, type_msg, sensor_id, temperature, vibration, ts_utc FROM event_store
+  UNION ALL
+  SELECT id, type_msg, sensor_id, CAST(temperature AS FLOAT), CAST(vibration AS FLOAT), ts_utc
+  FROM first_lines WHERE id NOT IN (SELECT id FROM event_store)
+)"""
+
+_LAYERS = f"""
+WITH RECURSIVE {_BRONZE},
+{_DIMENSIONS},
+enriched AS (
+  SELECT b.id, s.equipment_id, b.sensor_id, e.name, e.group_name, b.type_msg, b.temperature, b.vibration, b.ts_utc
+  FROM bronze b
+  LEFT JOIN sensors_final s ON s.sensor_id = b.sensor_id
+  LEFT JOIN equipment_final e ON e.equipment_id = s.equipment_id
+  WHERE b.type_msg = 'ERROR'
+),
+silver AS (
+  SELECT * FROM enriched
+  WHERE NOT EXISTS (
+    SELECT 1 FROM enriched WHERE equipment_id IS NULL OR name IS NULL OR group_name IS NULL)
+),
+per_sensor AS (
+  SELECT equipment_id, name, group_name, sensor_id, count(*) AS sensor_failures
+  FROM silver GROUP BY ALL
+),
+per_equipment AS (
+  SELECT equipment_id, name, group_name, count(*) AS total_failures FROM silver GROUP BY ALL
+),
+per_group AS (
+  SELECT group_name, avg(total_failures) AS avg_failures_per_asset FROM per_equipment GROUP BY group_name
+),
+gold AS (
+  SELECT p.equipment_id, p.name, p.group_name, e.total_failures, g.avg_failures_per_asset,
+         p.sensor_id, p.sensor_failures,
+         rank() OVER (PARTITION BY p.equipment_id ORDER BY p.sensor_failures DESC) AS sensor_rank_by_equipment,
+         rank() OVER (PARTITION BY p.group_name ORDER BY p.sensor_failures DESC) AS sensor_rank_by_equipment_group
+  FROM per_sensor p
+  JOIN per_equipment e ON e.equipment_id = p.equipment_id
+  JOIN per_group g ON g.group_name = p.group_name
+)"""
+
+ENRICH_FAILURES_SQL = f"{_LAYERS}\nSELECT * FROM enriched"
+LOAD_SILVER_FAILURES_SQL = f"{_LAYERS}\nSELECT * FROM silver"
+BUILD_GOLD_SUMMARY_SQL = f"{_LAYERS}\nSELECT * FROM gold"
+TOTAL_FAILURES_SQL = f"{_LAYERS}\nSELECT count(*) AS total_failures FROM silver"
+FAILURES_BY_EQUIPMENT_SQL = f"{_LAYERS}\nSELECT * FROM per_equipment"
+AVG_FAILURES_BY_GROUP_SQL = f"{_LAYERS}\nSELECT * FROM per_group"
+FAILURES_BY_SENSOR_SQL = f"{_LAYERS}\nSELECT equipment_id, sensor_id, sensor_failures, group_name FROM per_sensor"
+EQUIPMENT_LEADERBOARD_SQL = f"{_LAYERS}\nSELECT DISTINCT equipment_id, name, total_failures FROM gold"
+TOP_EQUIPMENT_SQL = f"""{_LAYERS}
+SELECT DISTINCT equipment_id, name, total_failures FROM gold
+ORDER BY total_failures DESC, equipment_id LIMIT 1"""
+TOP_EQUIPMENT_PER_GROUP_SQL = f"""{_LAYERS}
+SELECT group_name, name, total_failures FROM (
+  SELECT group_name, name, total_failures,
+         row_number() OVER (PARTITION BY group_name ORDER BY total_failures DESC, equipment_id) AS r
+  FROM (SELECT DISTINCT group_name, equipment_id, name, total_failures FROM gold)
+) WHERE r = 1"""
+SENSOR_RANKING_REPORT_SQL = f"""{_LAYERS}
+SELECT equipment_id, name, group_name, sensor_id, sensor_failures, sensor_rank_by_equipment,
+       sensor_rank_by_equipment_group FROM gold"""
+EQUIPMENT_WITHOUT_FAILURES_SQL = f"""{_LAYERS}
+SELECT * FROM equipment_final WHERE equipment_id NOT IN (SELECT equipment_id FROM silver)"""
+UNREGISTERED_SENSORS_SQL = f"""{_LAYERS}
+SELECT sensor_id, count(*) AS n_events, count(*) FILTER (WHERE type_msg = 'ERROR') AS n_failures
+FROM bronze WHERE sensor_id NOT IN (SELECT sensor_id FROM sensors_final) GROUP BY sensor_id"""

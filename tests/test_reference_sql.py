@@ -58,3 +58,34 @@ def test_query_matches_sql(spark, folder, name):
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(query(spark, folder).collect())
     assert got == expected
+
+
+LAYER_CASES = [
+    "load_bronze_equipment",
+    "load_bronze_sensors",
+    "enrich_failures",
+    "load_silver_failures",
+    "build_gold_summary",
+    "total_failures",
+    "failures_by_equipment",
+    "avg_failures_by_group",
+    "failures_by_sensor",
+    "equipment_leaderboard",
+    "top_equipment",
+    "top_equipment_per_group",
+    "sensor_ranking_report",
+    "equipment_without_failures",
+    "unregistered_sensors",
+]
+
+
+@pytest.mark.parametrize("name", LAYER_CASES)
+def test_layer_query_matches_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.01")
+    query = getattr(q, name)
+    sql = getattr(oracle, name.upper() + "_SQL")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for table in ("equipment_json", "sensor_csv", "failure_log", "event_store"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    assert _rows(query(spark, folder).collect()) == _rows(con.execute(sql).fetchall())
