@@ -278,22 +278,23 @@ eq_recs AS (
   FROM eq_elems
 ),
 eq_runs AS (
-  SELECT d.run_no, list(struct_pack(k := r.k, v1 := r.v1, v2 := r.v2)) FILTER (WHERE r.doc_id IS NOT NULL) AS recs
-  FROM (SELECT doc_id, row_number() OVER (ORDER BY delivered_at, doc_id) AS run_no FROM equipment_json) d
+  SELECT d.run_no, d.file_name, list(struct_pack(k := r.k, v1 := r.v1, v2 := r.v2)) FILTER (WHERE r.doc_id IS NOT NULL) AS recs
+  FROM (SELECT doc_id, file_name, row_number() OVER (ORDER BY delivered_at, doc_id) AS run_no FROM equipment_json) d
   LEFT JOIN eq_recs r ON r.doc_id = d.doc_id
-  GROUP BY d.run_no
+  GROUP BY d.run_no, d.file_name
 ),
 eq_state AS (
-  SELECT 0 AS run_no, []::STRUCT(k BIGINT, v1 VARCHAR, v2 VARCHAR)[] AS stored
+  SELECT 0 AS run_no, NULL::VARCHAR AS file_name, NULL::VARCHAR AS why, []::STRUCT(k BIGINT, v1 VARCHAR, v2 VARCHAR)[] AS stored
   UNION ALL
-  SELECT r.run_no,
+  SELECT r.run_no, r.file_name,
+    CASE WHEN has_null THEN 'null_value' WHEN NOT ok THEN 'duplicate_key' END,
     CASE WHEN ok THEN list_concat(s.stored, fresh) ELSE s.stored END
   FROM eq_state s JOIN (
-    SELECT run_no, coalesce(recs, []) AS recs FROM eq_runs
+    SELECT run_no, file_name, coalesce(recs, []) AS recs FROM eq_runs
   ) r ON r.run_no = s.run_no + 1,
   LATERAL (SELECT list_filter(r.recs, lambda x: x.k IS NULL OR NOT list_contains(list_transform(s.stored, lambda y: y.k), x.k)) AS fresh),
-  LATERAL (SELECT len(list_filter(fresh, lambda x: x.k IS NULL OR x.v1 IS NULL OR x.v2 IS NULL)) = 0
-                  AND len(list_distinct(list_transform(fresh, lambda x: x.k))) = len(fresh) AS ok)
+  LATERAL (SELECT len(list_filter(fresh, lambda x: x.k IS NULL OR x.v1 IS NULL OR x.v2 IS NULL)) > 0 AS has_null),
+  LATERAL (SELECT NOT has_null AND len(list_distinct(list_transform(fresh, lambda x: x.k))) = len(fresh) AS ok)
 ),
 equipment_final AS (
   SELECT u.k AS equipment_id, u.v1 AS name, u.v2 AS group_name
@@ -311,24 +312,25 @@ se_recs AS (
   FROM se_lines
 ),
 se_runs AS (
-  SELECT d.run_no, list(struct_pack(k := r.k, v1 := r.v1)) FILTER (WHERE r.file_name IS NOT NULL) AS recs
+  SELECT d.run_no, d.file_name, list(struct_pack(k := r.k, v1 := r.v1)) FILTER (WHERE r.file_name IS NOT NULL) AS recs
   FROM (SELECT file_name, row_number() OVER (ORDER BY file_name) AS run_no FROM (
           SELECT DISTINCT file_name FROM sensor_csv
           WHERE contains(file_name, 'equipment_sensors') AND ends_with(file_name, '.csv'))) d
   LEFT JOIN se_recs r ON r.file_name = d.file_name
-  GROUP BY d.run_no
+  GROUP BY d.run_no, d.file_name
 ),
 se_state AS (
-  SELECT 0 AS run_no, []::STRUCT(k BIGINT, v1 BIGINT)[] AS stored
+  SELECT 0 AS run_no, NULL::VARCHAR AS file_name, NULL::VARCHAR AS why, []::STRUCT(k BIGINT, v1 BIGINT)[] AS stored
   UNION ALL
-  SELECT r.run_no,
+  SELECT r.run_no, r.file_name,
+    CASE WHEN has_null THEN 'null_value' WHEN NOT ok THEN 'duplicate_key' END,
     CASE WHEN ok THEN list_concat(s.stored, fresh) ELSE s.stored END
   FROM se_state s JOIN (
-    SELECT run_no, coalesce(recs, []) AS recs FROM se_runs
+    SELECT run_no, file_name, coalesce(recs, []) AS recs FROM se_runs
   ) r ON r.run_no = s.run_no + 1,
   LATERAL (SELECT list_filter(r.recs, lambda x: x.k IS NULL OR NOT list_contains(list_transform(s.stored, lambda y: y.k), x.k)) AS fresh),
-  LATERAL (SELECT len(list_filter(fresh, lambda x: x.k IS NULL OR x.v1 IS NULL)) = 0
-                  AND len(list_distinct(list_transform(fresh, lambda x: x.k))) = len(fresh) AS ok)
+  LATERAL (SELECT len(list_filter(fresh, lambda x: x.k IS NULL OR x.v1 IS NULL)) > 0 AS has_null),
+  LATERAL (SELECT NOT has_null AND len(list_distinct(list_transform(fresh, lambda x: x.k))) = len(fresh) AS ok)
 ),
 sensors_final AS (
   SELECT u.k AS sensor_id, u.v1 AS equipment_id
@@ -432,3 +434,13 @@ SELECT * FROM equipment_final WHERE equipment_id NOT IN (SELECT equipment_id FRO
 UNREGISTERED_SENSORS_SQL = f"""{_LAYERS}
 SELECT sensor_id, count(*) AS n_events, count(*) FILTER (WHERE type_msg = 'ERROR') AS n_failures
 FROM bronze WHERE sensor_id NOT IN (SELECT sensor_id FROM sensors_final) GROUP BY sensor_id"""
+
+REJECTED_DELIVERIES_SQL = f"""
+WITH RECURSIVE {_BRONZE},
+{_DIMENSIONS}
+SELECT 'equipment' AS kind, file_name, why AS reason FROM eq_state WHERE why IS NOT NULL
+UNION ALL
+SELECT 'sensors', file_name, why FROM se_state WHERE why IS NOT NULL
+UNION ALL
+SELECT 'log', file_name, 'bad_level' FROM refused
+"""

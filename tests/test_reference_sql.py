@@ -76,6 +76,7 @@ LAYER_CASES = [
     "sensor_ranking_report",
     "equipment_without_failures",
     "unregistered_sensors",
+    "rejected_deliveries",
 ]
 
 
