@@ -31,10 +31,7 @@ _WS_CLASS = (
 # Bracketed event time at the start of a line: four-digit year, one- or
 # two-digit month and day, each after '-' or '/', then optionally ' ' or 'T'
 # and a one- or two-digit hour:minute:second, then ']'. No fraction, no zone.
-TIMESTAMP_PATTERN = (
-    r"^\[([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?\]"
-)
+TIMESTAMP_PATTERN = r"^\[[0-9]{4}(?:[-/][0-9]{1,2}){2}(?:[ T][0-9]{1,2}(?::[0-9]{1,2}){2})?\]"
 
 # First run of ASCII digits directly inside square brackets.
 SENSOR_PATTERN = r"\[([0-9]+)\]"
@@ -45,9 +42,6 @@ NUMBER_PATTERN = (
     r"|(?i:nan|inf|infinity))$"
 )
 
-# Layout of the natural event key's time part.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; inner text is kept."""
@@ -137,5 +131,9 @@ def fits_float(value: Column) -> Column:
 
 
 def event_id(ts: Column, sensor_id: Column) -> Column:
-    """Natural event key: ``yyyy-MM-ddTHH:mm:ss_<sensor_id>``."""
-    return F.concat(F.date_format(ts, EVENT_TIME_FORMAT), F.lit("_"), sensor_id.cast("string"))
+    """Natural event key: ``yyyy-MM-ddTHH:mm:ss_<sensor_id>``.
+
+    Event times have no zone. Formatting functions would read them in the
+    session's zone and move those that a clock change skips; a cast does not.
+    """
+    return F.concat(F.translate(ts.cast("string"), " ", "T"), F.lit("_"), sensor_id.cast("string"))

@@ -50,7 +50,7 @@ def level_violations(accepted: DataFrame, levels: tuple[str, ...] = ("ERROR", "W
 
 
 def require_empty(violations: DataFrame, what: str) -> None:
-    """Raise :class:`CheckFailed` when ``violations`` has any row."""
-    if not violations.isEmpty():
-        sample = [r.asDict() for r in violations.limit(5).collect()]
-        raise CheckFailed(f"{what}: e.g. {sample}")
+    """Raise :class:`CheckFailed` when ``violations`` has any row, with their number and one of them."""
+    first = violations.first()
+    if first is not None:
+        raise CheckFailed(f"{what}: {violations.count()} rows, such as {first.asDict()}")

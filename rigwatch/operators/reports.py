@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def total_failures(silver: DataFrame) -> DataFrame:
-    """One row: the number of failures in silver (0 when empty)."""
-    return silver.agg(F.count(F.lit(1)).cast("bigint").alias("total_failures"))
+def total_failures(per_sensor: DataFrame) -> DataFrame:
+    """One row: the number of failures, from the per-sensor counts (0 when there are none)."""
+    return per_sensor.agg(F.coalesce(F.sum("sensor_failures"), F.lit(0)).cast("bigint").alias("total_failures"))
 
 
 def equipment_leaderboard(gold: DataFrame) -> DataFrame:

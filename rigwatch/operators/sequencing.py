@@ -1,4 +1,4 @@
-"""Global numbering and cheap distinct counts."""
+"""Global numbering."""
 
 from __future__ import annotations
 
@@ -32,27 +32,3 @@ def sequence(df: DataFrame, order_cols: list[str], out: str = "rn") -> DataFrame
     numbered = ordered.join(F.broadcast(offsets), "_pid")
     rn = (F.col("_off") + (F.col("_mid") - F.col("_base")) + 1).cast("bigint")
     return numbered.select(*df.columns, rn.alias(out))
-
-
-# Groups whose estimate is below this are counted exactly instead.
-EXACT_BELOW = 200
-
-
-def approx_distinct_by(df: DataFrame, group: str, column: str, out: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``column`` values per ``group`` (HyperLogLog++).
-
-    With a 1% relative standard deviation the estimate is within 5% of the
-    true count with overwhelming probability. Small groups, where a
-    relative error is most visible, are counted exactly: only their rows are
-    re-read, and they hold few distinct values by construction.
-    """
-    approx = df.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias("_a"))
-    small = approx.where(F.col("_a") < EXACT_BELOW).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(column).alias("_e"))
-    )
-    return approx.join(exact, group, "left").select(
-        group, F.coalesce("_e", "_a").cast("double").alias(out)
-    )

@@ -111,7 +111,7 @@ def first_run_events(kept: DataFrame) -> DataFrame:
 def best_events(kept: DataFrame) -> DataFrame:
     """For every id, the event preferred across all files at once (level,
     then readings), ignoring arrival order."""
-    payload = ["type_msg", "sensor_id", "temperature", "vibration", "ts_utc"]
+    payload = ["file_name", "type_msg", "sensor_id", "temperature", "vibration", "ts_utc"]
     picked = kept.groupBy("id").agg(_pick(keep_order(), payload).alias("_k"))
     return picked.select("id", *[F.col("_k." + p).alias(p) for p in payload])
 

@@ -6,19 +6,23 @@ it is about to write, and only then writes to a :class:`LayerStore`:
 * :func:`load_bronze_equipment`, :func:`load_bronze_sensors` -- insert-only
   dimension loads; a delivery breaking a rule is refused whole and reported.
 * :func:`load_bronze_events` -- parse the log files, quarantine rejected
-  lines, refuse files with an unknown level, append unseen events.
+  lines, refuse files with an unknown level, append unseen events;
+  :func:`backfill_bronze_events` does the same with all files as one batch.
 * :func:`load_silver_failures` -- append unseen failures with their
   equipment; refuse to write anything while a failure does not resolve.
 * :func:`build_gold_summary` -- rebuild the gold snapshot from all of silver.
 * :func:`refresh_all` -- the five stages in order, stopping at the first one
   that raises.
 
-Every job is idempotent: loads append only keys the store does not hold, so
+Every job appends one report row per delivery (or one for the stage) and
+removes its intermediate folders. Every job is idempotent: loads append only keys the store does not hold, so
 re-running after a failure or a lost executor neither repeats nor loses rows.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,15 +33,15 @@ from rigwatch.operators.parsing import accepted_lines, parse_log_lines, rejected
 from rigwatch.plans import event_loads as ev
 from rigwatch.plans import layers
 from rigwatch.plans.pipeline import plan_equipment_load, plan_sensor_load
-from rigwatch.session import materialize
+from rigwatch.session import materialize, temporary_stages
 from rigwatch.sources import store as S
-from rigwatch.sources.deliveries import Deliveries, spread_over_cores
+from rigwatch.sources.deliveries import Deliveries
 
 
 @dataclass
 class StageResult:
-    """What a stage did: rows it inserted and the deliveries it refused
-    (a DataFrame of ``file_name``, left lazy)."""
+    """What a stage did: the rows it inserted, and the deliveries it refused
+    (``file_name``, read from the stored report)."""
 
     stage: str
     rows_inserted: int = 0
@@ -45,19 +49,19 @@ class StageResult:
     refused: DataFrame | None = None
 
 
-def _report(store: S.LayerStore, stage: str, kind: str, runs: DataFrame) -> None:
+def _report(store: S.LayerStore, stage: str, kind: str, runs: DataFrame, n: int) -> StageResult:
     """Append one report row per delivery of a stage."""
-    store.append(
-        runs.select(
-            F.lit(stage).alias("stage"),
-            F.lit(kind).alias("kind"),
-            "file_name",
-            F.col("rows_in").cast("bigint"),
-            F.col("rows_inserted").cast("bigint"),
-            "status",
-        ),
-        S.LOAD_REPORTS,
-    )
+    run_id = uuid.uuid4().hex
+    rows = runs.withColumns({"stage": F.lit(stage), "kind": F.lit(kind), "run_id": F.lit(run_id)})
+    store.append(S.project(rows, S.LOAD_REPORTS), S.LOAD_REPORTS)
+    mine = store.read(S.LOAD_REPORTS).where((F.col("run_id") == run_id) & (F.col("status") != "loaded"))
+    return StageResult(stage, n, refused=mine.select("file_name"))
+
+
+def _report_stage(store: S.LayerStore, stage: str, rows_in: int, n: int, status: str = "loaded") -> StageResult:
+    """Append the single report row of a stage that has no deliveries."""
+    row = store.spark.createDataFrame([(None, rows_in, n, status)], "file_name string, rows_in long, rows_inserted long, status string")
+    return _report(store, stage, stage, row, n)
 
 
 def _dimension_load(store: S.LayerStore, plan, table: str, key: str, stage: str, kind: str) -> StageResult:
@@ -65,92 +69,119 @@ def _dimension_load(store: S.LayerStore, plan, table: str, key: str, stage: str,
     # The plan only inserts complete, unique new keys; verify before writing.
     Q.require_empty(Q.null_violations(inserted, [key], [key]), f"{stage}: null key")
     Q.require_empty(Q.key_not_unique(inserted, [key]), f"{stage}: duplicate key")
-    runs = materialize(
-        plan.runs.withColumn("status", F.when(F.col("accepted"), "loaded").otherwise(F.col("reason")))
-    )
-    n = store.append(S.project(inserted, table), table) if not inserted.isEmpty() else 0
-    _report(store, stage, kind, runs)
-    return StageResult(stage, n, refused=runs.where(~F.col("accepted")).select("file_name"))
+    status = F.when(F.col("accepted"), "loaded").otherwise(F.col("reason"))
+    runs = materialize(plan.runs.withColumn("status", status))
+    n = store.append(S.project(inserted, table), table)
+    return _report(store, stage, kind, runs, n)
 
 
 def load_bronze_equipment(store: S.LayerStore, docs: DataFrame) -> StageResult:
     """Load equipment documents (in delivery order) into bronze equipment."""
-    plan = plan_equipment_load(docs, store.read(S.BRONZE_EQUIPMENT))
-    return _dimension_load(store, plan, S.BRONZE_EQUIPMENT, "equipment_id", "bronze_equipment", "equipment")
+    with temporary_stages(store.spark):
+        plan = plan_equipment_load(docs, store.read(S.BRONZE_EQUIPMENT))
+        return _dimension_load(store, plan, S.BRONZE_EQUIPMENT, "equipment_id", "bronze_equipment", "equipment")
 
 
 def load_bronze_sensors(store: S.LayerStore, lines: DataFrame) -> StageResult:
     """Load sensor-assignment CSV files (in name order) into bronze sensors."""
-    plan = plan_sensor_load(lines, store.read(S.BRONZE_SENSORS))
-    return _dimension_load(store, plan, S.BRONZE_SENSORS, "sensor_id", "bronze_sensors", "sensors")
+    with temporary_stages(store.spark):
+        plan = plan_sensor_load(lines, store.read(S.BRONZE_SENSORS))
+        return _dimension_load(store, plan, S.BRONZE_SENSORS, "sensor_id", "bronze_sensors", "sensors")
 
 
 def load_bronze_events(store: S.LayerStore, log_lines: DataFrame) -> StageResult:
-    """Parse log files and append their unseen events to bronze.
+    """Parse log files and append their unseen events to bronze, file by file.
 
     Only files matching the log name pattern are read. Rejected lines go to
-    the quarantine table with their reason; a file with an accepted line of
-    unknown level is refused whole.
+    the quarantine table with their reason, once; a file with an accepted line
+    of unknown level is refused whole.
+    """
+    return _load_events(store, log_lines, "bronze_events", ev.first_run_events)
+
+
+def backfill_bronze_events(store: S.LayerStore, log_lines: DataFrame) -> StageResult:
+    """Append the unseen events of all log files as one batch.
+
+    As :func:`load_bronze_events`, but the event kept for an id is chosen
+    across all files by level and readings, whichever file came first.
     """
+    return _load_events(store, log_lines, "bronze_backfill", ev.best_events)
+
+
+def _load_events(store: S.LayerStore, log_lines: DataFrame, stage: str, choose: Callable[[DataFrame], DataFrame]) -> StageResult:
     lines = ev.log_files_only(log_lines)
     if lines.isEmpty():
         raise FileNotFoundError(f"no log file matches *{ev.LOG_NAME_PART}*{ev.LOG_NAME_SUFFIX}")
-    parsed = materialize(parse_log_lines(spread_over_cores(lines, "line_id")))
-    store.append(
-        rejected_lines(parsed).select("line_id", "file_name", "line_no", "value", "reason"), S.QUARANTINE_LINES
-    )
-    accepted = accepted_lines(parsed)
-    kept = materialize(ev.dedupe_per_file(accepted))
-    first = ev.first_run_events(ev.loadable_events(kept))
-    # Only stored keys of the days this batch touches can collide with it.
-    stored = store.read_for_dates(S.BRONZE_EVENTS, kept.select(F.to_date("ts_utc").alias(S.EVENT_DATE)))
-    inserts = materialize(ev.to_bronze_types(ev.unseen(first, stored)).select("file_name", *ev.BRONZE_COLUMNS))
-    Q.require_empty(Q.level_violations(inserts), "bronze events: level outside ERROR/WARNING")
-    Q.require_empty(Q.key_not_unique(inserts, ["id"]), "bronze events: duplicate id")
-    n = store.append(S.project(inserts, S.BRONZE_EVENTS), S.BRONZE_EVENTS)
-    counts = ev.run_row_counts(lines, inserts).join(
-        ev.rejected_files(kept).withColumn("_refused", F.lit(True)), "file_name", "left"
-    )
-    runs = counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded"))
-    _report(store, "bronze_events", "log", runs)
-    return StageResult("bronze_events", n, refused=ev.rejected_files(kept))
+    with temporary_stages(store.spark):
+        parsed = parse_log_lines(lines)
+        rejected = rejected_lines(parsed).select("line_id", "file_name", "line_no", "value", "reason")
+        known = store.read(S.QUARANTINE_LINES).select("file_name", "line_id")
+        store.append(rejected.join(known, ["file_name", "line_id"], "left_anti"), S.QUARANTINE_LINES)
+
+        kept = materialize(ev.dedupe_per_file(accepted_lines(parsed)))
+        # Only stored keys of the days this batch touches can collide with it.
+        stored = store.read_for_dates(S.BRONZE_EVENTS, S.event_days(kept))
+        new = ev.to_bronze_types(ev.unseen(choose(ev.loadable_events(kept)), stored))
+        inserts = materialize(new.select("file_name", *ev.BRONZE_COLUMNS))
+        Q.require_empty(Q.level_violations(inserts), f"{stage}: level outside ERROR/WARNING")
+        Q.require_empty(Q.key_not_unique(inserts, ["id"]), f"{stage}: duplicate id")
+        n = store.append(S.project(inserts, S.BRONZE_EVENTS), S.BRONZE_EVENTS)
+
+        refused = ev.rejected_files(kept).withColumn("_refused", F.lit(True))
+        counts = ev.run_row_counts(lines, inserts).join(refused, "file_name", "left")
+        return _report(store, stage, "log", counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded")), n)
 
 
 def load_silver_failures(store: S.LayerStore) -> StageResult:
     """Append bronze failures not yet in silver, with their equipment.
 
-    Does nothing when bronze is empty. Raises :class:`CheckFailed` (writing
-    nothing) when a new failure has no sensor assignment or its equipment
-    row is missing or incomplete.
+    Does nothing when bronze is empty. When new failures have no sensor
+    assignment, or their equipment row is missing or incomplete, all of them
+    are stored in the table of unresolved failures, silver stays as it is and
+    :class:`CheckFailed` is raised. A load that succeeds empties that table.
     """
     bronze = store.read(S.BRONZE_EVENTS)
     if bronze.isEmpty():
         return StageResult("silver", skipped=True)
-    new = bronze.join(store.read(S.SILVER_FAILURES).select("id"), "id", "left_anti")
-    enriched = materialize(
-        layers.enrich_failures(new, store.read(S.BRONZE_SENSORS), store.read(S.BRONZE_EQUIPMENT))
-    )
-    Q.require_empty(layers.unresolved(enriched).select("id", "sensor_id", "equipment_id"), "silver: unresolved failures")
-    n = store.append(S.project(enriched, S.SILVER_FAILURES), S.SILVER_FAILURES)
-    return StageResult("silver", n)
+    with temporary_stages(store.spark):
+        new = layers.failures(bronze).join(store.read(S.SILVER_FAILURES).select("id"), "id", "left_anti")
+        enriched = materialize(layers.enrich_failures(new, store.read(S.BRONZE_SENSORS), store.read(S.BRONZE_EQUIPMENT)))
+        missing = S.project(layers.unresolved(enriched), S.SILVER_UNRESOLVED)
+        if not (missing.isEmpty() and store.read(S.SILVER_UNRESOLVED).isEmpty()):
+            store.replace(missing, S.SILVER_UNRESOLVED)
+        Q.require_empty(missing, "silver: unresolved failures")
+        n = store.append(S.project(enriched, S.SILVER_FAILURES), S.SILVER_FAILURES)
+        return _report_stage(store, "silver", n, n)
 
 
 def build_gold_summary(store: S.LayerStore) -> StageResult:
     """Rebuild the gold snapshot from all of silver and publish it whole."""
-    per_sensor = materialize(layers.sensor_failures(store.read(S.SILVER_FAILURES)))
-    gold = materialize(layers.gold_from_sensor_counts(per_sensor))
-    Q.require_empty(Q.key_not_unique(gold, list(layers.GOLD_KEY)), "gold: key not unique")
-    n = store.replace(gold, S.GOLD_SUMMARY)
-    return StageResult("gold", n)
+    with temporary_stages(store.spark):
+        per_sensor = materialize(layers.sensor_failures(store.read(S.SILVER_FAILURES)))
+        gold = materialize(layers.gold_from_sensor_counts(per_sensor))
+        Q.require_empty(Q.key_not_unique(gold, list(layers.GOLD_KEY)), "gold: key not unique")
+        n = store.replace(gold, S.GOLD_SUMMARY)
+        return _report_stage(store, "gold", n, n)
 
 
 def refresh_all(store: S.LayerStore, deliveries: Deliveries) -> list[StageResult]:
-    """Run every stage in order; a stage that raises stops the run, and the
-    later stages keep their previous contents."""
-    return [
-        load_bronze_equipment(store, deliveries.equipment_docs),
-        load_bronze_sensors(store, deliveries.sensor_lines),
-        load_bronze_events(store, deliveries.log_lines),
-        load_silver_failures(store),
-        build_gold_summary(store),
-    ]
+    """Run every stage in order.
+
+    A stage that raises stops the run; the report table names it, and the
+    later stages keep their previous contents.
+    """
+    stages = {
+        "bronze_equipment": lambda: load_bronze_equipment(store, deliveries.equipment_docs),
+        "bronze_sensors": lambda: load_bronze_sensors(store, deliveries.sensor_lines),
+        "bronze_events": lambda: load_bronze_events(store, deliveries.log_lines),
+        "silver": lambda: load_silver_failures(store),
+        "gold": lambda: build_gold_summary(store),
+    }
+    results = []
+    for stage, run in stages.items():
+        try:
+            results.append(run())
+        except Exception as error:
+            _report_stage(store, stage, 0, 0, f"failed: {error}"[:500])
+            raise
+    return results

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.operators.ranking import rank_desc
+from rigwatch.session import materialize
 
 SILVER_COLUMNS = (
     "id",
@@ -96,6 +97,26 @@ def sensor_failures(silver: DataFrame) -> DataFrame:
     )
 
 
+def sensor_failures_from_bronze(bronze: DataFrame, sensors: DataFrame, equipment: DataFrame) -> DataFrame:
+    """What :func:`sensor_failures` gives for the silver table these inputs lead to.
+
+    Failures are counted by sensor first, so that the lookups join one row per
+    sensor and not one per failure. As in silver, there are none while any
+    failure does not resolve.
+    """
+    counts = failures(bronze).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("sensor_failures"))
+    found = counts.join(sensors.select("sensor_id", "equipment_id"), "sensor_id", "left").join(
+        equipment.select("equipment_id", "name", "group_name"), "equipment_id", "left"
+    )
+    found = materialize(found.select("equipment_id", "name", "group_name", "sensor_id", "sensor_failures"))
+    return found.where(~unresolved(found).exists())
+
+
+def failing_sensors_by_group(per_sensor: DataFrame) -> DataFrame:
+    """Distinct failing sensors of each group, from per-sensor counts."""
+    return per_sensor.groupBy("group_name").agg(F.count_distinct("sensor_id").cast("double").alias("approx_failing_sensors"))
+
+
 def equipment_totals(per_sensor: DataFrame) -> DataFrame:
     """Failures per equipment, rolled up from the per-sensor counts."""
     return per_sensor.groupBy("equipment_id", "name", "group_name").agg(

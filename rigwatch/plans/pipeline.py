@@ -21,7 +21,7 @@ from rigwatch.plans import event_loads as ev
 from rigwatch.plans import layers
 from rigwatch.plans.insert_only import InsertOnlyPlan, plan_insert_only
 from rigwatch.session import materialize
-from rigwatch.sources.deliveries import Deliveries, read_deliveries, spread_over_cores
+from rigwatch.sources.deliveries import Deliveries, read_deliveries
 
 # Sensor-assignment files are recognised by a name with this text and suffix.
 SENSOR_FILE_PART = "equipment_sensors"
@@ -96,7 +96,7 @@ class Refinement:
     @cached_property
     def parsed_lines(self) -> DataFrame:
         """Every log line, parsed, with its rejection reason."""
-        return parse_log_lines(spread_over_cores(self.d.log_lines, "line_id"))
+        return parse_log_lines(self.d.log_lines)
 
     @cached_property
     def run_lines(self) -> DataFrame:
@@ -106,7 +106,7 @@ class Refinement:
     @cached_property
     def run_accepted(self) -> DataFrame:
         """Accepted lines of matching log files."""
-        return accepted_lines(parse_log_lines(spread_over_cores(self.run_lines, "line_id")))
+        return accepted_lines(parse_log_lines(self.run_lines))
 
     # -- bronze -------------------------------------------------------------
     @cached_property
@@ -166,7 +166,7 @@ class Refinement:
     @cached_property
     def sensor_counts(self) -> DataFrame:
         """Failures per sensor, one row per failing sensor, computed once."""
-        return materialize(layers.sensor_failures(self.silver))
+        return layers.sensor_failures_from_bronze(self.bronze, self.sensors, self.equipment)
 
     @cached_property
     def gold(self) -> DataFrame:

@@ -1,14 +1,15 @@
 """Named queries over a folder of raw deliveries.
 
 Every function takes ``(spark, folder)``, reads the delivery tables in
-``folder`` (see :mod:`rigwatch.sources.deliveries`) and returns a lazy
-DataFrame; nothing is written. They are the building blocks of the loads,
-checks and reports, exposed one by one so each can be run, inspected and
-tested on its own.
+``folder`` (see :mod:`rigwatch.sources.deliveries`) and returns a DataFrame.
+The loads run their jobs on a new store below the shared checkpoint folder and
+return what is stored then; all others write no layer. Each can be run,
+inspected and tested on its own.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,27 @@ from rigwatch.operators import quality as Q
 from rigwatch.operators import reports as R
 from rigwatch.operators.dimensions import scan_equipment_json as _scan_equipment
 from rigwatch.operators.dimensions import scan_sensors_csv as _scan_sensors
-from rigwatch.operators.sequencing import approx_distinct_by, sequence
+from rigwatch.operators.sequencing import sequence
+from rigwatch.plans import analyses as A
 from rigwatch.plans import event_loads as ev
 from rigwatch.plans import jobs, layers
 from rigwatch.plans.pipeline import Refinement
-from rigwatch.session import scratch_path
+from rigwatch.session import scratch_path, temporary_stages
 from rigwatch.sources import store as S
-from rigwatch.sources.deliveries import read_deliveries
-
-# Patterns of the report page's filter boxes used by filter_report_by_patterns.
+from rigwatch.sources.deliveries import Deliveries, read_deliveries
+
+log = logging.getLogger(__name__)
+
+# Labels of the sensor ranking report, and patterns of its page's filter boxes.
+REPORT_LABELS = {
+    "equipment_id": "Equipment ID",
+    "name": "Equipment",
+    "group_name": "Group",
+    "sensor_id": "Sensor ID",
+    "sensor_failures": "Failures",
+    "sensor_rank_by_equipment": "Rank in equipment",
+    "sensor_rank_by_equipment_group": "Rank in group",
+}
 REPORT_FILTER = {"group_name": "^(gas|water|power)", "name": "-[a-z][0-9]"}
 
 
@@ -145,29 +158,61 @@ def approx_distinct_log_events(spark: SparkSession, folder: str) -> DataFrame:
 # -- bronze loads ------------------------------------------------------------------
 
 
+def _new_store(spark: SparkSession, folder: str) -> tuple[S.LayerStore, Deliveries]:
+    """A store of its own below the shared checkpoint folder, whose bronze
+    events start with those stored before the deliveries."""
+    d = read_deliveries(spark, folder)
+    return S.LayerStore(spark, scratch_path(spark, "store"), seeds={S.BRONZE_EVENTS: d.stored_events}), d
+
+
 def load_bronze_equipment(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze equipment table after loading every document."""
-    return _refine(spark, folder).equipment_load.final
+    """Load every equipment document and return the stored bronze table."""
+    store, d = _new_store(spark, folder)
+    jobs.load_bronze_equipment(store, d.equipment_docs)
+    return store.read(S.BRONZE_EQUIPMENT)
 
 
 def load_bronze_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze sensor-assignment table after loading every file."""
-    return _refine(spark, folder).sensor_load.final
+    """Load every sensor file and return the stored bronze table."""
+    store, d = _new_store(spark, folder)
+    jobs.load_bronze_sensors(store, d.sensor_lines)
+    return store.read(S.BRONZE_SENSORS)
 
 
 def load_bronze_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Events the run-by-run log load inserts into bronze."""
-    return _refine(spark, folder).bronze_inserts.select(*ev.BRONZE_COLUMNS)
+    """Load the log file by file and return the events it added to bronze."""
+    store, d = _new_store(spark, folder)
+    jobs.load_bronze_events(store, d.log_lines)
+    return store.read(S.BRONZE_EVENTS, seed=False)
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected lines in quarantine after the log was loaded twice."""
+    store, d = _new_store(spark, folder)
+    jobs.load_bronze_events(store, d.log_lines)
+    jobs.load_bronze_events(store, d.log_lines)
+    return store.read(S.QUARANTINE_LINES)
 
 
 def backfill_bronze_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Events a one-batch load of every log file inserts.
+    """Load all log files as one batch and return the events it added to bronze."""
+    store, d = _new_store(spark, folder)
+    jobs.backfill_bronze_events(store, d.log_lines)
+    return store.read(S.BRONZE_EVENTS, seed=False)
 
-    All files form one batch, so the kept event per id is chosen across
-    files by level and readings alone, not by arrival.
-    """
+
+def inserted_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row the equipment documents and sensor files inserted, with its delivery."""
     refine = _refine(spark, folder)
-    return ev.plan_backfill(refine.run_accepted, refine.d.stored_events)
+    equipment = refine.equipment_load.inserted.select(
+        F.lit("equipment").alias("kind"), "file_name", F.col("equipment_id").alias("key_id"), "name", "group_name",
+        F.lit(None).cast("long").alias("assigned_equipment_id"),
+    )
+    sensors = refine.sensor_load.inserted.select(
+        F.lit("sensors").alias("kind"), "file_name", F.col("sensor_id").alias("key_id"), F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("group_name"), F.col("equipment_id").alias("assigned_equipment_id"),
+    )
+    return equipment.unionByName(sensors)
 
 
 def load_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,19 +323,36 @@ def unregistered_sensors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _refreshed(spark: SparkSession, folder: str) -> S.LayerStore:
+    """A new store after all stages. A failed check stops them; the store's report names the stage."""
+    store, d = _new_store(spark, folder)
+    try:
+        jobs.refresh_all(store, d)
+    except Q.CheckFailed as error:
+        log.warning("refresh stopped: %s", error)
+    return store
+
+
 def load_silver_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver after loading every bronze failure, empty if any is unresolved."""
-    return _refine(spark, folder).silver
+    """Load bronze, then silver, and return the stored silver table; empty if a failure is unresolved."""
+    store, d = _new_store(spark, folder)
+    jobs.load_bronze_equipment(store, d.equipment_docs)
+    jobs.load_bronze_sensors(store, d.sensor_lines)
+    jobs.load_bronze_events(store, d.log_lines)
+    try:
+        jobs.load_silver_failures(store)
+    except Q.CheckFailed as error:
+        log.warning("silver not loaded: %s", error)
+    return store.read(S.SILVER_FAILURES)
 
 
 def total_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return R.total_failures(_refine(spark, folder).silver)
+    return R.total_failures(_refine(spark, folder).sensor_counts)
 
 
 def approx_failing_sensors_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct failing sensors per group."""
-    silver = _refine(spark, folder).silver
-    return approx_distinct_by(silver, "group_name", "sensor_id", "approx_failing_sensors")
+    """Failing sensors per group; silver shrinks to one row per sensor first, so the count is exact."""
+    return layers.failing_sensors_by_group(_refine(spark, folder).sensor_counts)
 
 
 # -- gold -------------------------------------------------------------------------------
@@ -324,30 +386,23 @@ def rank_sensors_in_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gold_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _refine(spark, folder).gold
+    """Load all layers and return the stored gold table."""
+    return _refreshed(spark, folder).read(S.GOLD_SUMMARY)
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Run every load stage into a new store and return its gold table.
 
-    The store lives in a fresh folder below the shared checkpoint folder;
-    the events stored before these deliveries are its bronze seed. A stage
-    whose check fails stops the run, and gold keeps its previous (here:
-    empty) contents.
+    A stage whose check fails stops the run, and gold keeps its previous
+    (here: empty) contents.
     """
-    d = read_deliveries(spark, folder)
-    store = S.LayerStore(spark, scratch_path(spark, "refresh"), seeds={S.BRONZE_EVENTS: d.stored_events})
-    try:
-        jobs.refresh_all(store, d)
-    except Q.CheckFailed:
-        pass
-    return store.read(S.GOLD_SUMMARY)
+    return _refreshed(spark, folder).read(S.GOLD_SUMMARY)
 
 
 def equipment_without_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Stored equipment with no failure in silver."""
     refine = _refine(spark, folder)
-    return refine.equipment_load.final.join(refine.silver.select("equipment_id"), "equipment_id", "left_anti")
+    return refine.equipment_load.final.join(refine.sensor_counts.select("equipment_id"), "equipment_id", "left_anti")
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,8 +440,10 @@ def top_equipment(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_equipment_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Which equipment failed most, straight from the raw deliveries, with
-    every load rule applied and no layer written."""
-    return R.top_equipment(_refine(spark, folder).gold)
+    every load rule applied. Nothing stays stored: the one row is returned as it is."""
+    with temporary_stages(spark):
+        top = R.top_equipment(layers.equipment_totals(_refine(spark, folder).sensor_counts))
+        return spark.createDataFrame(top.collect(), top.schema)
 
 
 def top_equipment_per_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,6 +462,31 @@ def sensor_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.sensor_ranking_report(_refine(spark, folder).gold)
 
 
+def relabel_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor ranking report with the labels its readers see."""
+    return R.relabel_columns(sensor_ranking_report(spark, folder), REPORT_LABELS)
+
+
+# -- analyses --------------------------------------------------------------------------------
+
+
+def monthly_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return A.monthly_failures(_refine(spark, folder).silver)
+
+
+def failure_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return A.incidents(_refine(spark, folder).silver)
+
+
+def warnings_before_failures(spark: SparkSession, folder: str) -> DataFrame:
+    refine = _refine(spark, folder)
+    return A.last_warnings(refine.silver, refine.bronze)
+
+
+def sensor_reading_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.reading_profile(_refine(spark, folder).bronze)
+
+
 def filter_report_by_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor ranking report filtered by the page's default patterns."""
     return R.filter_by_patterns(sensor_ranking_report(spark, folder), REPORT_FILTER)

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders written by materialize() inside the running temporary_stages() blocks.
+_stages: list[list[str]] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any.
 
-    Read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
-    directory. Nothing here sets it: a cluster names a shared folder, and
-    tests set their own.
+    The SparkContext's checkpoint directory, which may have been set in code,
+    or else ``spark.checkpoint.dir``. Nothing here sets it: a cluster names a
+    shared folder, and tests set their own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -50,5 +49,24 @@ def materialize(df: DataFrame) -> DataFrame:
     if not checkpoint_dir(spark):
         return df.persist()
     path = scratch_path(spark, "stage")
+    if _stages:
+        _stages[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`materialize` writes inside the block when it ends.
+
+    For jobs whose results are stored or collected by then: nothing that reads
+    the materialised rows may be used afterwards.
+    """
+    _stages.append([])
+    try:
+        yield
+    finally:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for path in _stages.pop():
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)

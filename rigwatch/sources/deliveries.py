@@ -53,19 +53,3 @@ def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
         log_lines=read_table(spark, folder, LOG_LINES),
         stored_events=read_table(spark, folder, STORED_EVENTS),
     )
-
-
-def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a small input over every core before CPU-heavy row work.
-
-    A table stored in a handful of Parquet row groups is read by as many
-    tasks, leaving most cores idle while each line is parsed. When the scan
-    yields fewer splits than the session has cores, the rows are hashed on
-    ``key`` (a unique column, so a re-run task sees the same rows) into one
-    partition per core. Large inputs already have far more splits than cores
-    and pass through untouched, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df

@@ -13,6 +13,7 @@ so a table must have a single writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ BRONZE_EVENTS = "bronze/equipment_failure_sensors"
 SILVER_FAILURES = "silver/equipment_failure_sensors"
 GOLD_SUMMARY = "gold/equipment_failures_summary"
 SILVER_PENDING = "silver/pending_failures"
+SILVER_UNRESOLVED = "silver/unresolved_failures"
 LEADERBOARD = "gold/equipment_leaderboard"
 QUARANTINE_LINES = "quarantine/rejected_log_lines"
 LOAD_REPORTS = "reports/load_runs"
@@ -40,10 +42,11 @@ SCHEMAS = {
     "sensor_rank_by_equipment bigint, sensor_rank_by_equipment_group bigint",
     SILVER_PENDING: "id string, equipment_id bigint, sensor_id bigint, name string, group_name string, "
     "type_msg string, temperature float, vibration float, ts_utc timestamp_ntz",
+    SILVER_UNRESOLVED: "id string, sensor_id bigint, equipment_id bigint",
     LEADERBOARD: "equipment_id bigint, name string, total_failures bigint",
     QUARANTINE_LINES: "line_id bigint, file_name string, line_no bigint, value string, reason string",
     LOAD_REPORTS: "stage string, kind string, file_name string, rows_in bigint, rows_inserted bigint, "
-    "status string",
+    "status string, run_id string",
 }
 
 _VERSION = re.compile(r"version=(\d+)$")
@@ -60,6 +63,11 @@ def columns(table: str) -> list[str]:
     return [c.strip().split(" ")[0] for c in SCHEMAS[table].split(",")]
 
 
+def event_days(events: DataFrame) -> list[dt.date]:
+    """The calendar days on which events happened."""
+    return [r.day for r in events.select(F.to_date("ts_utc").alias("day")).distinct().collect()]
+
+
 def project(df: DataFrame, table: str) -> DataFrame:
     """Select and type ``df``'s columns as the layer ``table`` stores them
     (for instance, readings parsed as doubles become 4-byte floats)."""
@@ -104,18 +112,18 @@ class LayerStore:
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows: its seed, plus appended or latest
-        snapshot rows; empty (with the table's schema) when nothing is stored."""
+    def read(self, table: str, seed: bool = True) -> DataFrame:
+        """The table's current rows: its seed (unless left out), plus appended
+        or latest snapshot rows; empty (with the table's schema) when nothing
+        is stored."""
         schema_cols = columns(table)
         parts = []
-        if table in self.seeds:
+        if seed and table in self.seeds:
             parts.append(self.seeds[table].select(*schema_cols))
         versions = self._versions(table)
         if versions:
             parts.append(self.spark.read.parquet(f"{self.path(table)}/version={versions[-1]}").select(*schema_cols))
         else:
-            fs, hpath = self._fs(self.path(table))
             if self._has_appends(table):
                 parts.append(self.spark.read.parquet(self.path(table)).select(*schema_cols))
         if not parts:
@@ -131,24 +139,20 @@ class LayerStore:
             st.getPath().getName().startswith(("part-", EVENT_DATE + "=")) for st in fs.listStatus(hpath)
         )
 
-    def read_for_dates(self, table: str, dates: DataFrame) -> DataFrame:
-        """The rows of an event table whose event day is in ``dates``
-        (one ``event_date`` column).
+    def read_for_dates(self, table: str, days: list[dt.date]) -> DataFrame:
+        """The rows of an event table whose event day is in ``days``.
 
-        The day list is broadcast (it is bounded by the calendar span of the
-        batch, not by its size), so Spark prunes the stored day partitions at
-        run time and reads only the days the batch touches.
+        The days are a plain filter on the partition column, so Spark lists
+        and reads only their folders. Their number is bounded by the calendar.
         """
         ts_col = DATE_PARTITIONED[table]
-        days = F.broadcast(dates.select(EVENT_DATE).distinct())
         schema_cols = columns(table)
         parts = []
         if table in self.seeds:
-            seed = self.seeds[table].select(*schema_cols).withColumn(EVENT_DATE, F.to_date(ts_col))
-            parts.append(seed.join(days, EVENT_DATE, "left_semi").select(*schema_cols))
+            parts.append(self.seeds[table].select(*schema_cols).where(F.to_date(ts_col).isin(days)))
         if self._has_appends(table):
             stored = self.spark.read.parquet(self.path(table))
-            parts.append(stored.join(days, EVENT_DATE, "left_semi").select(*schema_cols))
+            parts.append(stored.where(F.col(EVENT_DATE).isin(days)).select(*schema_cols))
         if not parts:
             return self.empty(table)
         out = parts[0]
