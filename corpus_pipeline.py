@@ -20,13 +20,24 @@ from rigwatch.llm.secrets import mask_secrets
 from rigwatch.session import materialize
 
 
+#: Rows that Python workers receive at once. Documents are long, so far fewer than Spark's 10,000 keep a worker's memory small.
+ROWS_AT_ONCE = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Set the session's batch size for Python workers, which holds until a stage's result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language is recognised: those without text or without a letter."""
+    _bound_batches(spark)
     return with_known_language(docs, train_filters(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Rows without an id stay."""
+    _bound_batches(spark)
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "leftsemi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
@@ -34,17 +45,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts, and count their characters again; no document is dropped."""
+    _bound_batches(spark)
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the weights of the sources ask for."""
+    _bound_batches(spark)
     return emit_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, with their places in training sequences."""
+    _bound_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
