@@ -54,6 +54,7 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
         yield TextSlice(first, last, raw[ends[first] : ends[last]], ends[first : last + 1] - ends[first])
         first = last
+    pa.default_memory_pool().release_unused()  # a worker lives on after its task, and should not keep what batches needed
 
 
 def mix(x: np.ndarray) -> np.ndarray:

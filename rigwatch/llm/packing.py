@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from rigwatch.session import materialize
 
 #: Words whose ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 50_000
 _PIECES = "part int, nth long, doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
@@ -117,6 +117,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
                         nth += 1
                 types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["part", "nth", "doc_id", "start", "length", "ids", "doc_tokens"])
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(run, _PIECES)
 
