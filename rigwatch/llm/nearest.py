@@ -23,7 +23,7 @@ PROJECTIONS = 6
 #: Width of a cell, in lengths of the longest vector.
 CELL = 1.2
 #: Likelihood that the buckets visited in one table cover.
-COVERED = 0.8
+COVERED = 0.95
 #: Vectors from which the usual distance of a neighbour is learned. Fewer vectors lie further apart, so the estimate errs towards more visits.
 SAMPLE = 1000
 
