@@ -59,17 +59,21 @@ def bad_level_lines(accepted: DataFrame) -> DataFrame:
     return accepted.where(~F.col("type_msg").isin(*LEVELS))
 
 
-def dedupe_per_file(accepted: DataFrame) -> DataFrame:
+def dedupe_per_file(accepted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One kept event per file and id, plus ``bad_level``: whether any of the
     file's lines for that id has a level outside ERROR/WARNING.
 
     Columns: ``file_name``, ``id``, ``arrived_at``, ``sensor_id``, ``ts_utc``,
     ``type_msg``, ``temperature``, ``vibration`` (readings still doubles) and
     ``bad_level``. Repeated lines collapse map-side before the shuffle.
+    Columns in ``carry`` come along from the kept line; among equal lines, the
+    one that is smallest in them is kept.
     """
     payload = ["arrived_at", "sensor_id", "ts_utc", "type_msg", "temperature", "vibration"]
+    order = [*keep_order(), *[F.col(c) for c in carry]]
+    payload += carry
     picked = accepted.groupBy("file_name", "id").agg(
-        _pick(keep_order(), payload).alias("_k"),
+        _pick(order, payload).alias("_k"),
         F.max(~F.col("type_msg").isin(*LEVELS)).alias("bad_level"),
     )
     return picked.select("file_name", "id", *[F.col("_k." + p).alias(p) for p in payload], "bad_level")
@@ -100,10 +104,10 @@ def rejected_log_files(accepted: DataFrame) -> DataFrame:
     return rejected_files(dedupe_per_file(accepted))
 
 
-def first_run_events(kept: DataFrame) -> DataFrame:
+def first_run_events(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """For every id, the event kept by the first run (arrival, then file
     name) that has it, from per-file kept events."""
-    payload = ["file_name", "arrived_at", "type_msg", "sensor_id", "temperature", "vibration", "ts_utc"]
+    payload = ["file_name", "arrived_at", "type_msg", "sensor_id", "temperature", "vibration", "ts_utc", *carry]
     picked = kept.groupBy("id").agg(_pick([F.col("arrived_at"), F.col("file_name")], payload).alias("_k"))
     return picked.select("id", *[F.col("_k." + p).alias(p) for p in payload])
 

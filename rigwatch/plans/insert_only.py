@@ -40,12 +40,14 @@ class InsertOnlyPlan:
     ``runs``: one row per run: ``file_name``, ``accepted``, ``reason``
     (null, 'null_value' or 'duplicate_key'), ``rows_in``, ``rows_inserted``.
     ``changes``: ignored updates of stored keys, one row per differing field.
+    ``loaded``: the records with a key of all accepted runs, in their own columns.
     """
 
     final: DataFrame
     inserted: DataFrame
     runs: DataFrame
     changes: DataFrame
+    loaded: DataFrame
 
 
 def plan_insert_only(
@@ -218,7 +220,7 @@ def plan_insert_only(
         ],
     ).distinct()
 
-    return InsertOnlyPlan(final=final, inserted=inserted_rows, runs=runs, changes=changes)
+    return InsertOnlyPlan(final=final, inserted=inserted_rows, runs=runs, changes=changes, loaded=in_accepted.select(*records.columns))
 
 
 def run_key(*cols: str) -> Column:

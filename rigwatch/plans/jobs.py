@@ -49,7 +49,7 @@ class StageResult:
     refused: DataFrame | None = None
 
 
-def _report(store: S.LayerStore, stage: str, kind: str, runs: DataFrame, n: int) -> StageResult:
+def report_runs(store: S.LayerStore, stage: str, kind: str, runs: DataFrame, n: int) -> StageResult:
     """Append one report row per delivery of a stage."""
     run_id = uuid.uuid4().hex
     rows = runs.withColumns({"stage": F.lit(stage), "kind": F.lit(kind), "run_id": F.lit(run_id)})
@@ -58,10 +58,10 @@ def _report(store: S.LayerStore, stage: str, kind: str, runs: DataFrame, n: int)
     return StageResult(stage, n, refused=mine.select("file_name"))
 
 
-def _report_stage(store: S.LayerStore, stage: str, rows_in: int, n: int, status: str = "loaded") -> StageResult:
+def report_stage(store: S.LayerStore, stage: str, rows_in: int, n: int, status: str = "loaded") -> StageResult:
     """Append the single report row of a stage that has no deliveries."""
     row = store.spark.createDataFrame([(None, rows_in, n, status)], "file_name string, rows_in long, rows_inserted long, status string")
-    return _report(store, stage, stage, row, n)
+    return report_runs(store, stage, stage, row, n)
 
 
 def _dimension_load(store: S.LayerStore, plan, table: str, key: str, stage: str, kind: str) -> StageResult:
@@ -72,7 +72,7 @@ def _dimension_load(store: S.LayerStore, plan, table: str, key: str, stage: str,
     status = F.when(F.col("accepted"), "loaded").otherwise(F.col("reason"))
     runs = materialize(plan.runs.withColumn("status", status))
     n = store.append(S.project(inserted, table), table)
-    return _report(store, stage, kind, runs, n)
+    return report_runs(store, stage, kind, runs, n)
 
 
 def load_bronze_equipment(store: S.LayerStore, docs: DataFrame) -> StageResult:
@@ -129,7 +129,7 @@ def _load_events(store: S.LayerStore, log_lines: DataFrame, stage: str, choose:
 
         refused = ev.rejected_files(kept).withColumn("_refused", F.lit(True))
         counts = ev.run_row_counts(lines, inserts).join(refused, "file_name", "left")
-        return _report(store, stage, "log", counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded")), n)
+        return report_runs(store, stage, "log", counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded")), n)
 
 
 def load_silver_failures(store: S.LayerStore) -> StageResult:
@@ -151,7 +151,7 @@ def load_silver_failures(store: S.LayerStore) -> StageResult:
             store.replace(missing, S.SILVER_UNRESOLVED)
         Q.require_empty(missing, "silver: unresolved failures")
         n = store.append(S.project(enriched, S.SILVER_FAILURES), S.SILVER_FAILURES)
-        return _report_stage(store, "silver", n, n)
+        return report_stage(store, "silver", n, n)
 
 
 def build_gold_summary(store: S.LayerStore) -> StageResult:
@@ -161,7 +161,7 @@ def build_gold_summary(store: S.LayerStore) -> StageResult:
         gold = materialize(layers.gold_from_sensor_counts(per_sensor))
         Q.require_empty(Q.key_not_unique(gold, list(layers.GOLD_KEY)), "gold: key not unique")
         n = store.replace(gold, S.GOLD_SUMMARY)
-        return _report_stage(store, "gold", n, n)
+        return report_stage(store, "gold", n, n)
 
 
 def refresh_all(store: S.LayerStore, deliveries: Deliveries) -> list[StageResult]:
@@ -182,6 +182,6 @@ def refresh_all(store: S.LayerStore, deliveries: Deliveries) -> list[StageResult
         try:
             results.append(run())
         except Exception as error:
-            _report_stage(store, stage, 0, 0, f"failed: {error}"[:500])
+            report_stage(store, stage, 0, 0, f"failed: {error}"[:500])
             raise
     return results

@@ -9,6 +9,7 @@ inspected and tested on its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
@@ -23,8 +24,9 @@ from rigwatch.operators.dimensions import scan_sensors_csv as _scan_sensors
 from rigwatch.operators.sequencing import sequence
 from rigwatch.plans import analyses as A
 from rigwatch.plans import event_loads as ev
-from rigwatch.plans import jobs, layers
+from rigwatch.plans import corrections, jobs, layers
 from rigwatch.plans.pipeline import Refinement
+from rigwatch.plans.risk import failure_risk
 from rigwatch.session import scratch_path, temporary_stages
 from rigwatch.sources import store as S
 from rigwatch.sources.deliveries import Deliveries, read_deliveries
@@ -43,6 +45,9 @@ REPORT_LABELS = {
 }
 REPORT_FILTER = {"group_name": "^(gas|water|power)", "name": "-[a-z][0-9]"}
 
+# Days whose failures are predicted.
+RISK_DAYS = (dt.date(2024, 6, 1), dt.date(2024, 6, 30))
+
 
 def _refine(spark: SparkSession, folder: str) -> Refinement:
     return Refinement.from_folder(spark, folder)
@@ -492,6 +497,53 @@ def filter_report_by_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return R.filter_by_patterns(sensor_ranking_report(spark, folder), REPORT_FILTER)
 
 
+def trace_failures_to_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The log line, or the earlier stored event, behind every failure in silver."""
+    refine = _refine(spark, folder)
+    # Only failures need their text, which keeps that of warnings out of the shuffles.
+    lines = refine.run_accepted.withColumn("value", F.when(F.col("type_msg") == "ERROR", F.col("value")))
+    carry = ("line_no", "line_id", "value")
+    kept = ev.first_run_events(ev.loadable_events(ev.dedupe_per_file(lines, carry)), carry)
+    return A.trace_failures(refine.silver, refine.d.stored_events, kept)
+
+
+def predict_sensor_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's risk to fail on each day of June 2024."""
+    refine = _refine(spark, folder)
+    return failure_risk(refine.bronze, refine.sensors, *RISK_DAYS)
+
+
+# -- corrections -----------------------------------------------------------------------------
+
+
+def salvage_refused_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the log, then the good events of refused files, and return the latter with their file."""
+    store, d = _new_store(spark, folder)
+    jobs.load_bronze_events(store, d.log_lines)
+    corrections.salvage_refused_files(store, d.log_lines)
+    return store.read(S.SALVAGED_EVENTS)
+
+
+def withdraw_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all layers, withdraw the log files of January 2024 except resent ones, and
+    return the events from log files that bronze then holds."""
+    store = _refreshed(spark, folder)
+    name = F.col("file_name")
+    january = F.contains(name, F.lit("_202401")) & ~F.endswith(name, F.lit("_resent.txt"))
+    try:
+        corrections.withdraw_log_files(store, read_deliveries(spark, folder).log_lines, january)
+    except Q.CheckFailed as error:
+        log.warning("silver not updated: %s", error)
+    return store.read(S.BRONZE_EVENTS, seed=False)
+
+
+def apply_dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all layers, correct silver by the latest names, groups and assignments, and return it."""
+    store, refine = _refreshed(spark, folder), _refine(spark, folder)
+    corrections.apply_dimension_changes(store, refine.equipment_load.loaded, refine.sensor_load.loaded)
+    return store.read(S.SILVER_FAILURES)
+
+
 # -- stored events ---------------------------------------------------------------------------
 
 

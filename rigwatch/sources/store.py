@@ -3,7 +3,9 @@
 Each table is a folder under the store root. Insert-only tables (bronze,
 silver) grow by appends; the gold snapshot is replaced whole by writing a
 new numbered version next to the old ones, so a reader always sees one
-complete version and never a half-written one. A table may also have a
+complete version and never a half-written one. Corrections of stored events
+replace a table in the same way, and later appends go to its latest version.
+A table may also have a
 *seed*: rows stored elsewhere before the store existed (for bronze events,
 the event table that was already loaded); reads return seed plus appends.
 
@@ -27,6 +29,8 @@ GOLD_SUMMARY = "gold/equipment_failures_summary"
 SILVER_PENDING = "silver/pending_failures"
 SILVER_UNRESOLVED = "silver/unresolved_failures"
 LEADERBOARD = "gold/equipment_leaderboard"
+SALVAGED_EVENTS = "bronze/salvaged_events"
+SKIPPED_MOVES = "silver/skipped_sensor_moves"
 QUARANTINE_LINES = "quarantine/rejected_log_lines"
 LOAD_REPORTS = "reports/load_runs"
 
@@ -44,6 +48,9 @@ SCHEMAS = {
     "type_msg string, temperature float, vibration float, ts_utc timestamp_ntz",
     SILVER_UNRESOLVED: "id string, sensor_id bigint, equipment_id bigint",
     LEADERBOARD: "equipment_id bigint, name string, total_failures bigint",
+    SALVAGED_EVENTS: "file_name string, id string, type_msg string, sensor_id bigint, temperature float, "
+    "vibration float, ts_utc timestamp_ntz",
+    SKIPPED_MOVES: "file_name string, line_no bigint, sensor_id bigint, equipment_id bigint",
     QUARANTINE_LINES: "line_id bigint, file_name string, line_no bigint, value string, reason string",
     LOAD_REPORTS: "stage string, kind string, file_name string, rows_in bigint, rows_inserted bigint, "
     "status string, run_id string",
@@ -120,12 +127,8 @@ class LayerStore:
         parts = []
         if seed and table in self.seeds:
             parts.append(self.seeds[table].select(*schema_cols))
-        versions = self._versions(table)
-        if versions:
-            parts.append(self.spark.read.parquet(f"{self.path(table)}/version={versions[-1]}").select(*schema_cols))
-        else:
-            if self._has_appends(table):
-                parts.append(self.spark.read.parquet(self.path(table)).select(*schema_cols))
+        if self._has_files(folder := self._folder(table)):
+            parts.append(self.spark.read.parquet(folder).select(*schema_cols))
         if not parts:
             return self.empty(table)
         out = parts[0]
@@ -133,8 +136,13 @@ class LayerStore:
             out = out.unionByName(p)
         return out
 
-    def _has_appends(self, table: str) -> bool:
-        fs, hpath = self._fs(self.path(table))
+    def _folder(self, table: str) -> str:
+        """Where the table's current rows lie: its latest version, if it was ever replaced."""
+        versions = self._versions(table)
+        return f"{self.path(table)}/version={versions[-1]}" if versions else self.path(table)
+
+    def _has_files(self, folder: str) -> bool:
+        fs, hpath = self._fs(folder)
         return fs.exists(hpath) and any(
             st.getPath().getName().startswith(("part-", EVENT_DATE + "=")) for st in fs.listStatus(hpath)
         )
@@ -150,8 +158,8 @@ class LayerStore:
         parts = []
         if table in self.seeds:
             parts.append(self.seeds[table].select(*schema_cols).where(F.to_date(ts_col).isin(days)))
-        if self._has_appends(table):
-            stored = self.spark.read.parquet(self.path(table))
+        if self._has_files(folder := self._folder(table)):
+            stored = self.spark.read.parquet(folder)
             parts.append(stored.where(F.col(EVENT_DATE).isin(days)).select(*schema_cols))
         if not parts:
             return self.empty(table)
@@ -171,17 +179,20 @@ class LayerStore:
             # Nothing to write; adaptive execution would drop the empty plan,
             # metrics node included, so there would be no count to observe.
             return 0
-        obs = Observation(f"append_{table.replace('/', '_')}")
+        return self._write(df, table, self._folder(table), "append")
+
+    def _write(self, df: DataFrame, table: str, folder: str, mode: str) -> int:
+        obs = Observation(f"{mode}_{table.replace('/', '_')}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if table in DATE_PARTITIONED:
-            # Rebalance by day: one file per day per append instead of one per
+            # Rebalance by day: one file per day per write instead of one per
             # task and day, while adaptive execution still splits a hot day
             # into several files.
             observed = observed.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table])).hint("rebalance", EVENT_DATE)
-            observed.write.mode("append").partitionBy(EVENT_DATE).parquet(self.path(table))
+            observed.write.mode(mode).partitionBy(EVENT_DATE).parquet(folder)
         else:
-            observed.write.mode("append").parquet(self.path(table))
-        return int(obs.get["rows"])
+            observed.write.mode(mode).parquet(folder)
+        return int(obs.get.get("rows", 0))
 
     def replace(self, df: DataFrame, table: str) -> int:
         """Publish ``df`` as the table's new complete version.
@@ -192,8 +203,4 @@ class LayerStore:
         """
         versions = self._versions(table)
         nxt = (versions[-1] + 1) if versions else 1
-        obs = Observation(f"replace_{table.replace('/', '_')}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{self.path(table)}/version={nxt}"
-        )
-        return int(obs.get["rows"])
+        return self._write(df, table, f"{self.path(table)}/version={nxt}", "overwrite")
