@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,10 +51,11 @@ def failure_risk(bronze: DataFrame, sensors: DataFrame, first: dt.date, last: dt
     only; the risk of a day also rests on the events of the days before it.
     """
     days = sensor_days(bronze, sensors, first - dt.timedelta(days=TRAINING_DAYS), last)
-    days = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(days)
-    past = days.where(F.col("day") < first)
+    past = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(days.where(F.col("day") < first))
     if past.isEmpty():
         return days.select("sensor_id", "day", F.lit(0.0).alias("risk"))
     model = LogisticRegression(labelCol="failed", regParam=1e-4).fit(past)
-    scored = model.transform(days.where(F.col("day") >= first))
-    return scored.select("sensor_id", "day", vector_to_array("probability")[1].alias("risk"))
+    # The model's formula as a plain expression keeps the prediction in generated code.
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+    score = sum(terms, F.lit(float(model.intercept)))
+    return days.where(F.col("day") >= first).select("sensor_id", "day", (1 / (1 + F.exp(-score))).alias("risk"))
