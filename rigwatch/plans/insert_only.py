@@ -16,8 +16,8 @@ accepted, and accepting a run can only make later runs acceptable (it stores
 keys that then stop being new), never the reverse. The accepted set is
 therefore the least fixpoint of "a run is accepted when every problem key
 it has was stored by an earlier accepted run". It is reached by iterating
-from the runs that have no problem at all; deliveries are clean nearly always,
-so the loop usually ends after the first check.
+from the runs that have no problem at all, until no further run is accepted;
+usually the first pass settles it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.session import materialize
@@ -70,142 +70,69 @@ def plan_insert_only(
     ``records``.
     """
     run = F.struct(*[F.col(c) for c in run_order])
-    # Deliveries are parsed once; every later step reads the parsed records.
-    recs = materialize(
-        records.withColumn("_run", run).withColumn(
-            "_incomplete", reduce(lambda a, b: a | b, [F.col(v).isNull() for v in values])
-        )
-    )
-    stored_keys = stored.select(F.col(key).alias("_skey"), F.lit(True).alias("_stored"))
+    recs = records.withColumn("_run", run)
+    known = stored.select(F.col(key).alias("_skey"), F.lit(True).alias("_stored"))
 
-    # Per-run facts that do not depend on other runs.
-    per_run = recs.groupBy("_run", delivery_col).agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.max(F.col(key).isNull()).alias("_null_key"),
-    )
-    if deliveries is not None:
-        all_runs = deliveries.select(run.alias("_run"), delivery_col).distinct()
-        per_run = all_runs.join(per_run.drop(delivery_col), "_run", "left").select(
-            "_run",
-            delivery_col,
-            F.coalesce("rows_in", F.lit(0)).alias("rows_in"),
-            F.coalesce("_null_key", F.lit(False)).alias("_null_key"),
-        )
-    # Keys of a run that make it fail if they are new: incomplete or repeated.
-    key_stats = (
-        recs.where(F.col(key).isNotNull())
-        .groupBy("_run", key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.max("_incomplete").alias("_incomplete"))
-    )
-    problems = (
-        key_stats.where((F.col("_n") > 1) | F.col("_incomplete"))
-        .join(stored_keys, F.col(key) == F.col("_skey"), "left_anti")
-        .select("_run", key)
-    )
-    # Which runs carry each non-null key (runs with a null key never load).
-    membership = key_stats.select("_run", key).join(
-        per_run.where(~F.col("_null_key")).select("_run"), "_run", "left_semi"
-    )
-
-    loadable = per_run.where(~F.col("_null_key")).select("_run")
-    clean = loadable.join(problems, "_run", "left_anti").withColumn("_clean", F.lit(True))
-    # One pass settles most doubtful runs from two per-key minimums (never
-    # pairs of runs): a problem key held by an earlier clean run is covered;
-    # one held by no earlier run at all can never be. Runs that depend on
-    # another doubtful run are left to the fixpoint loop below.
-    earliest = (
-        membership.join(clean, "_run", "left")
-        .groupBy(key)
+    # One row per run and key settles everything; the deliveries are parsed once for it. A key
+    # that a run inserts occurs in it once, so the minimum of its values is the record itself.
+    facts = materialize(
+        recs.groupBy("_run", delivery_col, key)
         .agg(
-            F.min(F.when(F.col("_clean"), F.col("_run"))).alias("_min_clean"),
-            F.min("_run").alias("_min_any"),
+            F.count(F.lit(1)).alias("_n"),
+            F.bool_or(reduce(lambda a, b: a | b, [F.col(v).isNull() for v in values])).alias("_incomplete"),
+            *[F.min(v).alias(v) for v in values],
         )
+        .join(known, F.col(key) == F.col("_skey"), "left")
+        .drop("_skey")
     )
-    verdict = (
-        problems.join(loadable, "_run", "left_semi")
-        .join(earliest, key, "left")
-        .groupBy("_run")
-        .agg(
-            F.bool_and(F.coalesce(F.col("_min_clean") < F.col("_run"), F.lit(False))).alias("_covered"),
-            F.bool_or(~F.coalesce(F.col("_min_any") < F.col("_run"), F.lit(False))).alias("_hopeless"),
+    lacks = F.col(key).isNull() | F.col("_incomplete")
+    problems = facts.where(F.col("_stored").isNull() & (lacks | (F.col("_n") > 1)))
+
+    refused, n_refused = problems.select("_run").distinct(), None
+    while True:
+        held = facts.join(refused, "_run", "left_anti").groupBy(key).agg(F.min("_run").alias("_first"))
+        uncovered = ~F.coalesce(F.col("_first") < F.col("_run"), F.lit(False))
+        verdict = materialize(
+            problems.join(held, key, "left")
+            .groupBy("_run")
+            .agg(F.bool_or(uncovered).alias("_refused"), F.bool_or(uncovered & lacks).alias("_lacking"))
         )
-    )
-    verdict = materialize(verdict)
-    accepted = clean.select("_run").unionByName(verdict.where("_covered").select("_run"))
-    undecided = verdict.where(~F.col("_covered") & ~F.col("_hopeless")).select("_run")
-    if not undecided.isEmpty():
-        accepted = materialize(accepted)
-        pending = problems.join(undecided, "_run", "left_semi")
-        while True:
-            first_accepted = (
-                membership.join(accepted, "_run", "left_semi")
-                .groupBy(key)
-                .agg(F.min("_run").alias("_first"))
-            )
-            status = (
-                pending.join(accepted, "_run", "left_anti")
-                .join(first_accepted, key, "left")
-                .groupBy("_run")
-                .agg(F.bool_and(F.coalesce(F.col("_first") < F.col("_run"), F.lit(False))).alias("_ok"))
-            )
-            newly = materialize(status.where("_ok").select("_run"))
-            if newly.isEmpty():
-                break
-            accepted = accepted.unionByName(newly)
-
-    accepted_runs = accepted.withColumn("_accepted", F.lit(True))
-    in_accepted = recs.where(F.col(key).isNotNull()).join(accepted_runs, "_run", "inner")
-    first_run = in_accepted.groupBy(key).agg(F.min("_run").alias("_first"))
-    new_keys = first_run.join(stored_keys, F.col(key) == F.col("_skey"), "left_anti")
-
-    inserted = in_accepted.join(new_keys, key, "inner").where(F.col("_run") == F.col("_first"))
-    inserted_rows = inserted.select(delivery_col, key, *values)
-
+        refused = verdict.where("_refused").select("_run")
+        doubtful, still = verdict.agg(F.count(F.lit(1)), F.count_if("_refused")).first()
+        if still == (doubtful if n_refused is None else n_refused):
+            break
+        n_refused = still
+
+    # A new key is inserted by the first accepted run that has it.
+    fresh = facts.where(F.col(key).isNotNull() & F.col("_stored").isNull()).join(refused, "_run", "left_anti")
+    first = fresh.groupBy(key).agg(F.min(F.struct("_run", delivery_col, *values)).alias("_f"))
+    inserted = materialize(first.select(key, "_f.*"))
     final = stored.select(key, *values).unionByName(inserted.select(key, *values))
 
+    per_run = facts.groupBy("_run", delivery_col).agg(F.sum("_n").alias("rows_in"))
+    if deliveries is not None:
+        all_runs = deliveries.select(run.alias("_run"), delivery_col).distinct()
+        per_run = all_runs.join(per_run.drop(delivery_col), "_run", "left")
     counts = inserted.groupBy("_run").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    # A rejected run's reason: some new record lacks a value, else a new key repeats.
-    first_accepted_all = first_run.select(key, "_first")
-    lacking = (
-        recs.join(accepted_runs, "_run", "left_anti")
-        .join(first_accepted_all, key, "left")
-        .join(stored_keys, F.col(key) == F.col("_skey"), "left")
-        .where(
-            F.col(key).isNull()
-            | (
-                F.col("_incomplete")
-                & F.col("_stored").isNull()
-                & ~F.coalesce(F.col("_first") < F.col("_run"), F.lit(False))
-            )
-        )
-        .select("_run")
-        .distinct()
-        .withColumn("_lacking", F.lit(True))
-    )
+    accepted = ~F.coalesce("_refused", F.lit(False))
     runs = (
-        per_run.join(accepted_runs, "_run", "left")
+        per_run.join(verdict, "_run", "left")
         .join(counts, "_run", "left")
-        .join(lacking, "_run", "left")
         .select(
             "_run",
             delivery_col,
-            F.coalesce("_accepted", F.lit(False)).alias("accepted"),
-            F.when(F.col("_accepted").isNull() & F.col("_lacking").isNotNull(), "null_value")
-            .when(F.col("_accepted").isNull(), "duplicate_key")
-            .alias("reason"),
-            F.col("rows_in").cast("bigint"),
+            accepted.alias("accepted"),
+            F.when(~accepted, F.when(F.col("_lacking"), "null_value").otherwise("duplicate_key")).alias("reason"),
+            F.coalesce("rows_in", F.lit(0)).cast("bigint").alias("rows_in"),
             F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
         )
     )
 
     # Ignored changes: records of accepted runs for keys stored before the run.
-    stored_values = stored.select(key, *[F.col(v).alias("_old_" + v) for v in values]).unionByName(
-        inserted.select(key, *[F.col(v).alias("_old_" + v) for v in values])
-    )
-    later = in_accepted.join(new_keys.select(key, F.col("_first").alias("_ins")), key, "left").where(
-        F.col("_ins").isNull() | (F.col("_run") > F.col("_ins"))
-    )
-    compared = later.join(stored_values, key, "inner")
+    loaded = recs.where(F.col(key).isNotNull()).join(refused, "_run", "left_anti")
+    old = [F.col(v).alias("_old_" + v) for v in values]
+    before = stored.select(key, *old).unionByName(inserted.select(key, *old, F.col("_run").alias("_since")), allowMissingColumns=True)
+    compared = loaded.join(before, key).where(F.col("_since").isNull() | (F.col("_run") > F.col("_since")))
     changes = reduce(
         DataFrame.unionByName,
         [
@@ -220,9 +147,10 @@ def plan_insert_only(
         ],
     ).distinct()
 
-    return InsertOnlyPlan(final=final, inserted=inserted_rows, runs=runs, changes=changes, loaded=in_accepted.select(*records.columns))
-
-
-def run_key(*cols: str) -> Column:
-    """Ordering struct of a run from its ordering columns."""
-    return F.struct(*[F.col(c) for c in cols])
+    return InsertOnlyPlan(
+        final=final,
+        inserted=inserted.select(delivery_col, key, *values),
+        runs=runs,
+        changes=changes,
+        loaded=loaded.select(*records.columns),
+    )

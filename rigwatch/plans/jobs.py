@@ -32,6 +32,7 @@ from rigwatch.operators import quality as Q
 from rigwatch.operators.parsing import accepted_lines, parse_log_lines, rejected_lines
 from rigwatch.plans import event_loads as ev
 from rigwatch.plans import layers
+from rigwatch.plans.insert_only import InsertOnlyPlan
 from rigwatch.plans.pipeline import plan_equipment_load, plan_sensor_load
 from rigwatch.session import materialize, temporary_stages
 from rigwatch.sources import store as S
@@ -64,29 +65,25 @@ def report_stage(store: S.LayerStore, stage: str, rows_in: int, n: int, status:
     return report_runs(store, stage, stage, row, n)
 
 
-def _dimension_load(store: S.LayerStore, plan, table: str, key: str, stage: str, kind: str) -> StageResult:
-    inserted = materialize(plan.inserted)
-    # The plan only inserts complete, unique new keys; verify before writing.
-    Q.require_empty(Q.null_violations(inserted, [key], [key]), f"{stage}: null key")
-    Q.require_empty(Q.key_not_unique(inserted, [key]), f"{stage}: duplicate key")
+def _dimension_load(store: S.LayerStore, plan: InsertOnlyPlan, table: str, stage: str, kind: str) -> StageResult:
+    """Store what a plan inserts: complete records, one per new key."""
+    n = store.append(S.project(plan.inserted, table), table)
     status = F.when(F.col("accepted"), "loaded").otherwise(F.col("reason"))
-    runs = materialize(plan.runs.withColumn("status", status))
-    n = store.append(S.project(inserted, table), table)
-    return report_runs(store, stage, kind, runs, n)
+    return report_runs(store, stage, kind, materialize(plan.runs.withColumn("status", status)), n)
 
 
 def load_bronze_equipment(store: S.LayerStore, docs: DataFrame) -> StageResult:
     """Load equipment documents (in delivery order) into bronze equipment."""
     with temporary_stages(store.spark):
         plan = plan_equipment_load(docs, store.read(S.BRONZE_EQUIPMENT))
-        return _dimension_load(store, plan, S.BRONZE_EQUIPMENT, "equipment_id", "bronze_equipment", "equipment")
+        return _dimension_load(store, plan, S.BRONZE_EQUIPMENT, "bronze_equipment", "equipment")
 
 
 def load_bronze_sensors(store: S.LayerStore, lines: DataFrame) -> StageResult:
     """Load sensor-assignment CSV files (in name order) into bronze sensors."""
     with temporary_stages(store.spark):
         plan = plan_sensor_load(lines, store.read(S.BRONZE_SENSORS))
-        return _dimension_load(store, plan, S.BRONZE_SENSORS, "sensor_id", "bronze_sensors", "sensors")
+        return _dimension_load(store, plan, S.BRONZE_SENSORS, "bronze_sensors", "sensors")
 
 
 def load_bronze_events(store: S.LayerStore, log_lines: DataFrame) -> StageResult:
@@ -116,7 +113,7 @@ def _load_events(store: S.LayerStore, log_lines: DataFrame, stage: str, choose:
         parsed = parse_log_lines(lines)
         rejected = rejected_lines(parsed).select("line_id", "file_name", "line_no", "value", "reason")
         known = store.read(S.QUARANTINE_LINES).select("file_name", "line_id")
-        store.append(rejected.join(known, ["file_name", "line_id"], "left_anti"), S.QUARANTINE_LINES)
+        store.append(materialize(rejected.join(known, ["file_name", "line_id"], "left_anti")), S.QUARANTINE_LINES)
 
         kept = materialize(ev.dedupe_per_file(accepted_lines(parsed)))
         # Only stored keys of the days this batch touches can collide with it.

@@ -172,8 +172,8 @@ class LayerStore:
     def append(self, df: DataFrame, table: str) -> int:
         """Append ``df`` and return the number of rows written.
 
-        The count is observed during the write itself, so it is exact and
-        costs no second pass.
+        The count is observed during the write itself. ``df`` is first asked
+        for one row, so materialise it if that row is costly to find.
         """
         if df.isEmpty():
             # Nothing to write; adaptive execution would drop the empty plan,
