@@ -4,9 +4,10 @@ Documents are tokenized and cut where they fill whole sequences. What is left
 of each, shorter than a sequence, is packed by the histogram of lengths:
 lengths are placed longest first, each into the packing pattern with the most
 room (shortest pack first), and patterns only carry a count of how many packs
-follow them. The histogram and the patterns have at most one entry for each
-length, whatever the size of the corpus. Pieces then find their place by their
-rank among the pieces of their length.
+follow them. Where no pack has room, new packs take as many pieces of the
+length as fit. The histogram has at most one entry for each length, whatever
+the size of the corpus, and the patterns are few. Pieces then find their place
+by their rank among the pieces of their length.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import heapq
 import struct
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -132,18 +134,20 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
         while left:
             if open_packs and -open_packs[0][0] >= length:
                 room, _, count, lengths = heapq.heappop(open_packs)
-                room = -room
+                room, each = -room, 1
                 if count > left:
                     heapq.heappush(open_packs, (-room, order, count - left, lengths))
                     order += 1
                     count = left
             else:
-                room, count, lengths = capacity, left, ()
-            left -= count
-            if room == length:
-                full.append((count, (*lengths, length)))
+                each = min(left, capacity // length)  # a new pack has room for more pieces of this length
+                room, count, lengths = capacity, left // each, ()
+            left -= count * each
+            room, lengths = room - each * length, (*lengths, *[length] * each)
+            if room == 0:
+                full.append((count, lengths))
             else:
-                heapq.heappush(open_packs, (length - room, order, count, (*lengths, length)))
+                heapq.heappush(open_packs, (-room, order, count, lengths))
                 order += 1
     return full + [(count, lengths) for _, _, count, lengths in open_packs]
 
@@ -163,21 +167,23 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots, ranked, sequences = [], dict.fromkeys(histogram, 0), 0
     for count, lengths in packing_patterns(histogram, capacity):
         offset = 0
-        for length in lengths:
-            slots.append((length, ranked[length], ranked[length] + count, sequences, offset))
-            ranked[length] += count
-            offset += length
+        for length, group in groupby(lengths):
+            each = len(list(group))
+            slots.append((length, ranked[length], ranked[length] + count * each, sequences, offset, each))
+            ranked[length] += count * each
+            offset += length * each
         sequences += count
-    places = spark.createDataFrame(slots, "length long, first long, until long, base long, offset long")
-    places = places.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "until", "base", "offset"))).alias("places"))
+    places = spark.createDataFrame(slots, "length long, first long, until long, base long, offset long, each long")
+    places = places.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "until", "base", "offset", "each"))).alias("places"))
 
     rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "part").orderBy("nth")) - 1
     placed = pieces.join(per_part.drop("n"), ["length", "part"]).withColumn("rank", rank).join(F.broadcast(places), "length")
     place = F.filter("places", lambda p: (p["first"] <= F.col("rank")) & (F.col("rank") < p["until"]))[0]
+    nth = F.col("rank") - F.col("place.first")
     return placed.withColumn("place", place).select(
         *[c for c in pieces.columns if c not in ("part", "nth")],
-        (F.col("place.base") + F.col("rank") - F.col("place.first")).alias("sequence_id"),
-        F.col("place.offset").alias("offset"),
+        (F.col("place.base") + F.floor(nth / F.col("place.each"))).alias("sequence_id"),
+        (F.col("place.offset") + nth % F.col("place.each") * F.col("length")).alias("offset"),
     )
 
 

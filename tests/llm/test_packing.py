@@ -52,3 +52,16 @@ def test_patterns_place_every_length(spark):
         for length in lengths:
             placed[length] += count
     assert placed == histogram and len(patterns) < 5000
+
+
+def test_pieces_of_one_length_share_packs(spark):
+    assert sum(count for count, _ in packing_patterns({300: 1000}, 4096)) == 77  # 13 in each
+    docs = spark.createDataFrame([(i, "same words") for i in range(100)], "doc_id long, text string").repartition(3)
+    got = pack_documents(docs, FILE, 2, capacity=64).collect()
+    length = got[0].length
+    offsets = defaultdict(list)
+    for r in got:
+        offsets[r.sequence_id].append(r.offset)
+    each = 64 // length
+    assert sorted(map(len, offsets.values())) == sorted([each] * (100 // each) + [100 % each])
+    assert all(sorted(at) == [i * length for i in range(len(at))] for at in offsets.values())
