@@ -13,7 +13,10 @@ seen twice is settled there and leaves the task once, so that a passage shared
 by a third of all documents reaches the shuffle once per task. The shuffle by
 fingerprint then finds repeats across tasks. Where the surroundings of a
 fingerprint differ (the edges of a copied passage), the bytes themselves are
-compared, window by window.
+compared, window by window. Fingerprints with very many different surroundings,
+such as the edges of a common footer, are found beforehand in a sample. Their
+windows are indexed one by one under their own hashes, so that they spread over
+all tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ from rigwatch.session import materialize
 ANCHOR_BYTES = 64
 #: Windows handled at once; longer texts are read in overlapping parts.
 PART = 1 << 20
+#: Different surroundings of one fingerprint that are compared in one task, about; and how many of them the sample should show.
+CROWD = 10_000
+SEEN = 600
+#: Suffixes that a scan task keeps before it starts a new family, at about 50 bytes each.
+FAMILY = 2_000_000
 
 _COLUMNS = ("anchor", "block", "ref_a", "ref_b", "start", "windows")
 _TYPES = (np.int64, np.int64, np.int64, np.int64, np.int64, np.int32)
@@ -79,8 +87,18 @@ class SuffixLevels:
         self.levels.append(level)
 
 
-def _anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The runs of windows with one anchor: anchor fingerprint, hash of the run's bytes, first window, number of windows."""
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _anchored(data: np.ndarray, length: int, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of windows with one anchor: anchor fingerprint, hash of the run's bytes, first window, number of windows.
+
+    Windows at ``crowded`` anchors are runs of their own, anchored at their own hash.
+    """
     hashes = RangeHashes(data)
     prints = hashes.windows(min(ANCHOR_BYTES, length))
     width = length - min(ANCHOR_BYTES, length) + 1
@@ -93,10 +111,18 @@ def _anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[:n], least[width - reach : width - reach + n])
     start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     end = np.append(start[1:], n)
-    return prints[(least[start] & low).astype(np.int64)].view(np.int64), hashes(start, end - 1 + length).view(np.int64), start, end - start
-
-
-def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[dict[str, np.ndarray]]:
+    anchor = prints[(least[start] & low).astype(np.int64)].view(np.int64)
+    alone = _among(anchor, crowded)
+    if alone.any():
+        size = np.where(alone, end - start, 1)
+        anchor, alone = np.repeat(anchor, size), np.repeat(alone, size)
+        start = np.repeat(start, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        end = np.append(start[1:], n)
+    block = hashes(start, end - 1 + length).view(np.int64)
+    return np.where(alone, block, anchor), block, start, end - start
+
+
+def _suffixes(batch: pa.RecordBatch, length: int, crowded: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
     """The indexed suffixes of the texts of a batch, some texts at a time."""
     refs = [batch.column(k).to_numpy() for k in ("ref_a", "ref_b")]
     for piece in text_slices(batch.column("text")):
@@ -104,29 +130,70 @@ def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[dict[str, np.ndarr
         for row in range(piece.last - piece.first):
             a, b = int(piece.bounds[row]), int(piece.bounds[row + 1])
             for at in range(a, b - length + 1, PART):
-                anchor, block, start, windows = _anchored(piece.data[at : min(b, at + PART + length - 1)], length)
+                anchor, block, start, windows = _anchored(piece.data[at : min(b, at + PART + length - 1)], length, crowded)
                 same = np.ones(len(anchor), np.int64)
                 found.append((anchor, block, same * refs[0][piece.first + row], same * refs[1][piece.first + row], start + at - a, windows))
         if found:
             yield {k: np.concatenate(v).astype(t) for k, t, v in zip(_COLUMNS, _TYPES, zip(*found))}
 
 
-def _index_task(length: int):
+def _joined(part: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Make one run of those that follow each other in a text. Anchors and blocks no longer count."""
+    order = np.lexsort((part["start"], part["ref_b"], part["ref_a"]))
+    part = {k: v[order] for k, v in part.items()}
+    a, b, start, windows = (part[k] for k in ("ref_a", "ref_b", "start", "windows"))
+    new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (start[1:] != start[:-1] + windows[:-1])])
+    first = np.flatnonzero(new)
+    return {k: v[first] for k, v in part.items()} | {"windows": np.add.reduceat(windows, first).astype(np.int32)}
+
+
+def _crowd_task(length: int):
+    """How many more blocks than one each anchor has in a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family = SuffixLevels()
+        for batch in batches:
+            for part in _suffixes(batch, length, np.zeros(0, np.int64)):
+                family.add({k: part[k] for k in ("anchor", "block")})
+        if family.levels:
+            anchor, n = np.unique(np.concatenate([level["anchor"] for level in family.levels]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"anchor": anchor[n > 1], "more": n[n > 1] - 1})
+
+    return run
+
+
+def crowded_anchors(texts: DataFrame, length: int, crowd: int = CROWD) -> np.ndarray:
+    """The anchors with about ``crowd`` different surroundings or more, sorted. They are at most one in ``crowd`` of all suffixes."""
+    share = max(1, crowd // SEEN)
+    sample = texts.where(F.pmod(F.xxhash64("ref_a"), F.lit(share)) == 0)
+    counted = sample.mapInArrow(_crowd_task(length), "anchor long, more long").groupBy("anchor").agg(F.sum("more").alias("more"))
+    return np.sort(counted.where(F.col("more") >= crowd // share).select("anchor").toPandas()["anchor"].to_numpy(np.int64))
+
+
+def _index_task(length: int, crowded: np.ndarray):
     def rows(part: dict[str, np.ndarray], settled: np.ndarray, alone: np.ndarray) -> pa.RecordBatch:
         # what is settled and need not meet others keeps no anchor: it goes anywhere
         return pa.RecordBatch.from_pydict({k: part[k] for k in _COLUMNS} | {"settled": settled, "alone": alone})
 
+    def kept(family: SuffixLevels) -> Iterator[pa.RecordBatch]:
+        for level in family.levels:
+            for at in range(0, len(level["block"]), 100_000):
+                cut = {k: v[at : at + 100_000] for k, v in level.items()}
+                yield rows(cut, cut["repeated"], np.ones(len(cut["block"]), bool))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = SuffixLevels()
         for batch in batches:
-            for part in _suffixes(batch, length):
+            for part in _suffixes(batch, length, crowded):
                 again = family.add(part)
-                if n := len(again["block"]):
+                if len(again["block"]):
+                    again = _joined(again)
+                    n = len(again["block"])
                     yield rows(again, np.ones(n, bool), np.zeros(n, bool))
-        for level in family.levels:
-            for at in range(0, len(level["block"]), 100_000):
-                cut = {k: v[at : at + 100_000] for k, v in level.items()}
-                yield rows(cut, cut["repeated"], np.ones(len(cut["block"]), bool))
+                if sum(len(level["block"]) for level in family.levels) > FAMILY:
+                    yield from kept(family)
+                    family = SuffixLevels()
+        yield from kept(family)
 
     return run
 
@@ -210,7 +277,7 @@ def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kept", "starts", "ends"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", crowd: int = CROWD) -> DataFrame:
     """Add to each row what is left of its text without strings that occur elsewhere too.
 
     Added columns: ``kept`` (binary: the remaining UTF-8 bytes; a cut may fall
@@ -218,7 +285,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     the maximal removed byte runs, ends exclusive). Existing columns of these
     names are replaced. A null text counts as empty; texts shorter than
     ``length`` stay whole; of equal rows, all lose what they share. An empty
-    table gives an empty table.
+    table gives an empty table. ``crowd`` changes how the work is spread, not the result.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rest = [F.col(c) for c, kind in docs.dtypes if c != text]
@@ -231,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     )
     long = work.where(F.octet_length("text") >= length).select("ref_a", "ref_b", "text")
 
-    suffixes = long.mapInArrow(_index_task(length), "anchor long, block long, ref_a long, ref_b long, start long, windows int, settled boolean, alone boolean")
+    suffixes = long.mapInArrow(_index_task(length, crowded_anchors(long, length, crowd)), "anchor long, block long, ref_a long, ref_b long, start long, windows int, settled boolean, alone boolean")
     # what its task has settled meets nothing: its anchor gives way to its own place
     suffixes = suffixes.withColumn("anchor", F.when(F.col("alone"), F.col("anchor")).otherwise(F.xxhash64("ref_a", "start")))
     by_anchor = Window.partitionBy("anchor", "alone")

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from rigwatch.llm.repeats import SuffixLevels, remove_repeats
+from pyspark.sql import functions as F
+
+from rigwatch.llm.repeats import SuffixLevels, _index_task, crowded_anchors, remove_repeats
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -21,9 +23,9 @@ def brute_force(texts, length):
     return out
 
 
-def check(spark, texts, length=200):
+def check(spark, texts, length=200, **options):
     rows = [(i, t, "an older column") for i, t in enumerate(texts)]
-    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length, **options).collect()}
     assert [got[i] for i in range(len(texts))] == brute_force(texts, length)
 
 
@@ -42,6 +44,20 @@ def test_copies_edits_periodic_and_odd_texts(spark):
     check(spark, texts)
 
 
+def test_a_footer_in_many_texts_is_spread(spark):
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choice("abcdefgh ü") for _ in range(n))
+    footer = prose(500)
+    texts = [prose(300) + footer + prose(rng.choice([0, 150])) for _ in range(90)] + [prose(400)] * 3
+    check(spark, texts, crowd=20)
+
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "ref_a long, ref_b long, text string").repartition(3)
+    crowded = crowded_anchors(docs, 200, 20)
+    columns = "anchor long, block long, ref_a long, ref_b long, start long, windows int, settled boolean, alone boolean"
+    met = docs.mapInArrow(_index_task(200, crowded), columns).where("alone").groupBy("anchor").agg(F.count_distinct("block").alias("n"))
+    assert len(crowded) and met.agg(F.max("n")).first()[0] < 40  # a task compares few surroundings of one fingerprint
+
+
 def test_equal_rows_and_an_empty_table(spark):
     rows = [(1, "x" * 3 + "long text " * 3 + "q" * 250, None)] * 2
     assert {bytes(r.kept) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()} == {b""}
