@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rigwatch.llm.hashing import RangeHashes, mix, text_slices, word_bounds
+from rigwatch.llm.license_texts import TEXTS
 
 #: Words in a fingerprint, and neighbouring fingerprints of which one is kept.
 RUN = 3
 WINNOW = 2
 #: Words that may be missing or added on the way through a template.
 BAND = 4
+#: Words above which a template is long: one more word in six may be missing or added, and one fingerprint alone does not start an alignment.
+LONG = 20
 
 #: Notices that mark the license of a text.
 NOTICES = {
@@ -64,52 +67,72 @@ def fingerprints(text: str) -> dict[int, int]:
     return {hashes[at]: at for at in {min(w, key=hashes.__getitem__) for w in windows if len(w)}}
 
 
-def align(template: list[bytes], words: list[bytes], shift: int) -> tuple[int, int, int]:
-    """The longest common subsequence within ``BAND`` of the diagonal word = template position + ``shift``.
+def align(template: list[bytes], words: list[bytes], shift: int, band: int = BAND) -> tuple[int, int, int]:
+    """The longest common subsequence within ``band`` of the diagonal word = template position + ``shift``.
 
     Returns the number of matched words and the first and last of them in ``words``.
     """
     best: dict[int, tuple[int, int, int]] = {}  # by column: matched words, first, -last; ties to the shortest span
     for i, wanted in enumerate(template):
         row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(0, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
+        for j in range(max(0, i + shift - band), min(len(words), i + shift + band + 1)):
             here = max(best.get(j, (0, 0, 0)), row.get(j - 1, (0, 0, 0)))
             if words[j] == wanted:
                 n, first, _ = best.get(j - 1, (0, 0, 0))
                 here = max(here, (n + 1, first if n else j, -j))
             row[j] = here
-        best = {**{j: v for j, v in best.items() if j >= i + shift - BAND}, **row}
+        best = {**{j: v for j, v in best.items() if j >= i + shift - band}, **row}
     n, first, last = max(best.values(), default=(0, 0, 0))
     return n, first, -last
 
 
+def _diagonals(hits: list[tuple[int, int]], length: int, band: int) -> list[int]:
+    """Where a template may start, from (first word, position) of its fingerprints in a text."""
+    starts = sorted({(word - at, at) for word, at in hits})
+    if length <= LONG:
+        return sorted({start for start, _ in starts})
+    groups: list[list[tuple[int, int]]] = []
+    for start in starts:
+        if groups and start[0] - groups[-1][0][0] <= band:
+            groups[-1].append(start)
+        else:
+            groups.append([start])
+    # with four words in five in place, far more fingerprints than one in forty words are whole
+    return [group[len(group) // 2][0] for group in groups if len({at for _, at in group}) >= length // 40]
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each license notice in a text.
 
     Returns ``id``, ``license``, ``coverage`` (matched part of the notice's words,
     ``least`` or more), ``start`` and ``end`` (code points, end exclusive). Case
-    and punctuation at word ends do not count. Notices shorter than three words
+    and punctuation at word ends do not count. Without ``notices``, short notices,
+    file headers and full texts of common licenses are searched for. Notices shorter than three words
     are not searched for. Of overlapping notices the one with more matched words
     is reported, then the better covered. Null and empty texts have no row; rows
     with null or repeated ids are searched like others.
     """
-    notices = notices or NOTICES
-    templates = [(name, _words(body.encode())) for name, body in sorted(notices.items())]
+    bodies = sorted(notices.items()) if notices else sorted([*NOTICES.items(), *((name, body) for name, texts in TEXTS.items() for body in texts)])
+    templates = [(name, _words(body.encode())) for name, body in bodies]
     index: dict[int, list[tuple[int, int]]] = {}
-    for t, (name, _) in enumerate(templates):
-        for value, at in fingerprints(notices[name]).items():
+    for t, (_, body) in enumerate(bodies):
+        for value, at in fingerprints(body).items():
             index.setdefault(value, []).append((t, at))
     known = np.array(sorted(index), np.uint64)
 
     def notices_in(data: np.ndarray, start: np.ndarray, end: np.ndarray, hits: list[tuple[int, int]]) -> list[tuple]:
-        found = set()
+        found, of_template = set(), {}
         for word, value in hits:
             for t, at in index[value]:
-                name, template = templates[t]
-                low = max(0, word - at - BAND)
-                high = min(len(start), word - at + len(template) + BAND)
+                of_template.setdefault(t, []).append((word, at))
+        for t, places in of_template.items():
+            name, template = templates[t]
+            band = BAND + (len(template) // 6 if len(template) > LONG else 0)
+            for begin in _diagonals(places, len(template), band):
+                low = max(0, begin - band)
+                high = min(len(start), begin + len(template) + band)
                 words = _words(b" ".join(data[a:b].tobytes() for a, b in zip(start[low:high], end[low:high])))
-                n, first, last = align(template, words, word - at - low)
+                n, first, last = align(template, words, begin - low, band)
                 if n >= least * len(template):
                     found.add((-n, -n / len(template), low + first, low + last, name))
         chosen: list[tuple] = []

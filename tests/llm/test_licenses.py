@@ -1,5 +1,6 @@
 """License notices in texts."""
 
+from rigwatch.llm.license_texts import TEXTS
 from rigwatch.llm.licenses import NOTICES, find_licenses
 
 
@@ -25,3 +26,14 @@ def test_two_notices_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, NOTICES["MIT"] + " " + NOTICES["proprietary"])], "doc_id long, text string")
     assert [(r.license, r.start, r.end) for r in find_licenses(docs).orderBy("start").collect()] == [("MIT", 0, 31), ("proprietary", 32, 52)]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_full_texts_and_commented_file_headers(spark):
+    rows = []
+    for name, texts in TEXTS.items():
+        for text in texts:
+            words = text.split()
+            lines = [" ".join(words[i : i + 12]) for i in range(0, len(words), 12)]
+            rows += [(len(rows), "some code " + text + " more code", name), (len(rows) + 1, "/*\n * " + "\n * ".join(lines) + "\n */", name)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, name) for i, _, name in rows]
