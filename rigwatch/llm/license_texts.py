@@ -1,4 +1,4 @@
-"""Full texts and standard file headers of common licenses, without list numbers and names of holders."""
+"""Texts, standard file headers and short notices of common licenses, without list numbers and names of holders."""
 
 _PERMISSION = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -77,3 +77,44 @@ TEXTS: dict[str, tuple[str, ...]] = {
     ),
     "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
 }
+
+
+def _short(name: str, *versions: str) -> tuple[str, ...]:
+    """Notices that name a license, and its version if there is one."""
+    return tuple(f"{start} the {name}{version}." for start in ("Licensed under", "This work is licensed under", "Released under") for version in versions or ("",))
+
+
+def _commons(code: str, name: str, version: str) -> tuple[str, ...]:
+    region = "International" if version == "4.0" else "Unported"
+    return (
+        f"Licensed under CC {code} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {region} License.",
+        f"This work is licensed under a Creative Commons {name.replace('-', ' ')} {version} {region} License.",
+    )
+
+
+_GNU = {"GPL": ("General Public License", "1 2 3"), "LGPL": ("Lesser General Public License", "2.1 3"), "AGPL": ("Affero General Public License", "3")}
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Short notices, with those of neighbouring licenses and versions, so that each text finds its own.
+SHORT: dict[str, tuple[str, ...]] = {
+    **{
+        f"{code}-{v if '.' in v else v + '.0'}": (*_short(f"GNU {name}", f", version {v}", f" v{v}"), *_short(f"GNU {code}", f" version {v}", f" v{v}"))
+        for code, (name, versions) in _GNU.items()
+        for v in versions.split()
+    },
+    "LGPL-2.0": _short("GNU Library General Public License", ", version 2"),
+    **{f"GFDL-{v}": _short("GNU Free Documentation License", f", version {v}") for v in ("1.1", "1.2", "1.3")},
+    **{f"Apache-{v}": _short("Apache License", f", Version {v}") for v in ("1.0", "1.1", "2.0")},
+    **{f"MPL-{v}": _short("Mozilla Public License", f", version {v}", f", v. {v}") for v in ("1.0", "1.1", "2.0")},
+    **{f"EPL-{v}": _short("Eclipse Public License", f", version {v}", f" v{v}") for v in ("1.0", "2.0")},
+    **{f"CC-{code}-{v}": _commons(code, name, v) for code, name in _COMMONS.items() for v in ("3.0", "4.0")},
+    "MIT": _short("MIT License"),
+    "ISC": _short("ISC License"),
+}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rigwatch.llm.hashing import RangeHashes, mix, text_slices, word_bounds
-from rigwatch.llm.license_texts import TEXTS
+from rigwatch.llm.license_texts import SHORT, TEXTS
 
 #: Words in a fingerprint, and neighbouring fingerprints of which one is kept.
 RUN = 3
@@ -27,6 +27,8 @@ WINNOW = 2
 BAND = 4
 #: Words above which a template is long: one more word in six may be missing or added, and one fingerprint alone does not start an alignment.
 LONG = 20
+#: Weight of a word that names a license: more than all words of a template.
+NAMED = 10_000
 
 #: Notices that mark the license of a text.
 NOTICES = {
@@ -39,6 +41,11 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "proprietary": "All rights reserved.",
 }
+#: Words that tell licenses and versions apart. A notice is found only if all that its template has are in place.
+NAMING = re.compile(
+    rb"v?[0-9]+([.][0-9]+)*|mit|isc|apache|mozilla|eclipse|boost|gnu|a?gpl|lgpl|general|lesser|library|affero|documentation|cc|by(-(nc|nd|sa))+"
+    rb"|attribution(-[a-z-]+)?|sharealike|noncommercial|noderivatives|endorse"
+)
 _EDGE = re.compile(rb"^[^0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff]+$")
 
 
@@ -70,8 +77,10 @@ def fingerprints(text: str) -> dict[int, int]:
 def align(template: list[bytes], words: list[bytes], shift: int, band: int = BAND) -> tuple[int, int, int]:
     """The longest common subsequence within ``band`` of the diagonal word = template position + ``shift``.
 
-    Returns the number of matched words and the first and last of them in ``words``.
+    Returns the number of matched words and the first and last of them in ``words``;
+    0 words if one is missing that names the license or its version.
     """
+    weights = [1 + NAMED * bool(NAMING.fullmatch(w)) for w in template]  # naming words are matched before all others
     best: dict[int, tuple[int, int, int]] = {}  # by column: matched words, first, -last; ties to the shortest span
     for i, wanted in enumerate(template):
         row: dict[int, tuple[int, int, int]] = {}
@@ -79,11 +88,11 @@ def align(template: list[bytes], words: list[bytes], shift: int, band: int = BAN
             here = max(best.get(j, (0, 0, 0)), row.get(j - 1, (0, 0, 0)))
             if words[j] == wanted:
                 n, first, _ = best.get(j - 1, (0, 0, 0))
-                here = max(here, (n + 1, first if n else j, -j))
+                here = max(here, (n + weights[i], first if n else j, -j))
             row[j] = here
         best = {**{j: v for j, v in best.items() if j >= i + shift - band}, **row}
     n, first, last = max(best.values(), default=(0, 0, 0))
-    return n, first, -last
+    return (n % NAMED if n // NAMED == sum(weights) // NAMED else 0), first, -last
 
 
 def _diagonals(hits: list[tuple[int, int]], length: int, band: int) -> list[int]:
@@ -112,7 +121,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     is reported, then the better covered. Null and empty texts have no row; rows
     with null or repeated ids are searched like others.
     """
-    bodies = sorted(notices.items()) if notices else sorted([*NOTICES.items(), *((name, body) for name, texts in TEXTS.items() for body in texts)])
+    bodies = sorted(notices.items()) if notices else sorted([*NOTICES.items(), *((name, body) for known in (TEXTS, SHORT) for name, texts in known.items() for body in texts)])
     templates = [(name, _words(body.encode())) for name, body in bodies]
     index: dict[int, list[tuple[int, int]]] = {}
     for t, (_, body) in enumerate(bodies):
@@ -133,7 +142,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
                 high = min(len(start), begin + len(template) + band)
                 words = _words(b" ".join(data[a:b].tobytes() for a, b in zip(start[low:high], end[low:high])))
                 n, first, last = align(template, words, begin - low, band)
-                if n >= least * len(template):
+                if n and n >= least * len(template):
                     found.add((-n, -n / len(template), low + first, low + last, name))
         chosen: list[tuple] = []
         for n, covered, first, last, name in sorted(found):

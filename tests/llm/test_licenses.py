@@ -8,7 +8,7 @@ def test_whole_changed_and_absent_notices(spark):
     rows = [(i, "ñandú é " * 5 + body + " more words", name) for i, (name, body) in enumerate(NOTICES.items())]
     rows += [
         (90, "x " * 20000 + "This work IS licensed under the\nGNU General Public License version 3, he said", "GPL-3.0"),
-        (91, "This work is licensed under the GNU Lesser General Public License, version 3.", "GPL-3.0"),  # one word added
+        (91, "This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
         (92, "licensed under the bridge, released under the stars, all rights of passage", None),
         (93, None, None),
         (94, "", None),
@@ -37,3 +37,18 @@ def test_full_texts_and_commented_file_headers(spark):
             rows += [(len(rows), "some code " + text + " more code", name), (len(rows) + 1, "/*\n * " + "\n * ".join(lines) + "\n */", name)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
     assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, name) for i, _, name in rows]
+
+
+def test_the_words_that_name_license_and_version_count(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "Licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Released under the Foo License.": [],
+        "Released under the ISC License.": ["ISC"],
+    }
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
