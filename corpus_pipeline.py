@@ -30,7 +30,7 @@ def _bound_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is recognised: those without text or without a letter."""
+    """Drop documents without a letter, and those in none of the languages that the labels teach."""
     _bound_batches(spark)
     return with_known_language(docs, train_filters(docs))
 

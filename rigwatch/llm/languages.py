@@ -31,6 +31,8 @@ GRAMS_KEPT = 20_000
 #: Slots of the filter (a power of two) and slots of each n-gram.
 SLOTS = 1 << 20
 PROBES = 2
+#: Different n-grams below which a text is too short to say that it is in none of the languages.
+FEW = 50
 UNKNOWN = "und"
 
 _SPACES = np.full(256, 32, np.uint8)
@@ -54,6 +56,11 @@ class LanguageFilters(NamedTuple):
         hits = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.names))], float)
         return np.clip((hits - len(grams) * self.chance) / (1 - self.chance), 0, None), len(grams)
 
+    def beyond_chance(self, grams: np.ndarray) -> bool:
+        """Whether some language has more of the different n-grams than full slots explain, or there are too few to tell."""
+        counts, n = self.counts(np.unique(grams))
+        return n < FEW or bool(np.any(counts * (1 - self.chance) > 1 + 4 * np.sqrt(n * self.chance * (1 - self.chance))))
+
 
 def _slots(grams: np.ndarray, probe: int) -> np.ndarray:
     return ((grams >> np.uint64(24 * probe)) & np.uint64(SLOTS - 1)).astype(np.int64)
@@ -109,37 +116,50 @@ def train_filters(labelled: DataFrame, id: str = "doc_id", text: str = "text", l
     return LanguageFilters(names, masks, filled**PROBES)
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to each row.
-
-    ``score`` is the language's part of the hits of all languages, between 0 and
-    1. A null text and one without a letter get ``und`` and 0; so does every text
-    if nothing was learned. Equal counts go to the language that sorts first.
-    Columns of the added names are replaced.
-    """
+def _with_found(docs: DataFrame, filters: LanguageFilters, text: str) -> DataFrame:
+    """Add ``_found``: the predicted language, its score, and whether the text may be in a learned language."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def predict(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for column in columns:
-            names, scores = [], []
+            names, scores, known = [], [], []
             for value in column:
-                if not value or not model.names or not any(map(str.isalpha, value)):
+                letters = bool(value) and any(map(str.isalpha, value))
+                if not letters or not model.names:
                     names.append(UNKNOWN)
                     scores.append(0.0)
+                    known.append(letters)
                     continue
-                counts, _ = model.counts(_grams(np.frombuffer(value.encode(), np.uint8)))
+                grams = _grams(np.frombuffer(value.encode(), np.uint8))
+                counts, n = model.counts(grams)
                 best = int(np.argmax(counts))
                 names.append(model.names[best])
                 scores.append(float(counts[best] / counts.sum()) if counts[best] else 0.0)
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+                known.append(bool(counts[best] > n / 4) or model.beyond_chance(grams))
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "known": known})
+
+    return docs.withColumn("_found", F.pandas_udf(predict, "lang_pred string, score double, known boolean")(F.col(text).cast("string")))
+
 
-    found = docs.drop("lang_pred", "score").withColumn("_found", F.pandas_udf(predict, "lang_pred string, score double")(F.col(text).cast("string")))
+def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to each row.
+
+    ``score`` is the language's part of the hits of all languages, between 0 and
+    1. A null text and one without a letter get ``und`` and 0; so does every text
+    if nothing was learned. Equal counts go to the language that sorts first.
+    Columns of the added names are replaced.
+    """
+    found = _with_found(docs.drop("lang_pred", "score"), filters, text)
     return found.select(*[c for c in found.columns if c != "_found"], "_found.lang_pred", "_found.score")
 
 
 def with_known_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
-    """The rows in whose text a language is recognised, with the columns they had."""
+    """The rows whose text may be in a learned language, with the columns they had.
+
+    Texts without a letter go, and those of ``FEW`` n-grams or more with no more
+    hits than chance in any language. If nothing was learned, all texts with
+    letters stay.
+    """
     numbered, name = apart(docs)
-    found = identify_languages(numbered, filters, name[text])
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*name.values()).toDF(*docs.columns)
+    return _with_found(numbered, filters, name[text]).where("_found.known").select(*name.values()).toDF(*docs.columns)

@@ -24,3 +24,12 @@ def test_held_out_accuracy_and_odd_texts(spark):
     known = with_known_language(held_out, filters)
     assert known.columns == held_out.columns and known.count() == 60
     assert {r.lang_pred for r in identify_languages(held_out, train_filters(labelled.limit(0))).collect()} == {"und"}
+
+
+def test_texts_in_other_languages_go_unless_nothing_was_learned(spark):
+    other = "дом стоит на холме и мы шли туда с нашими друзьями до наступления ночи потому что это был самый короткий путь"
+    labelled = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(WORDS.items())], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, other, None), (2, WORDS["de"], None), (3, "ok", None), (4, "1 2", None)], labelled.schema)
+    kept = lambda filters: sorted(r.doc_id for r in with_known_language(docs, filters).collect())
+    assert kept(train_filters(labelled)) == [2, 3]
+    assert kept(train_filters(docs)) == [1, 2, 3]
