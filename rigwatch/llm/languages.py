@@ -53,7 +53,7 @@ class LanguageFilters(NamedTuple):
         found = self.masks[_slots(grams, 0)]
         for probe in range(1, PROBES):
             found = found & self.masks[_slots(grams, probe)]
-        hits = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.names))], float)
+        hits = np.array([np.count_nonzero(found[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.names))], float)
         return np.clip((hits - len(grams) * self.chance) / (1 - self.chance), 0, None), len(grams)
 
     def beyond_chance(self, grams: np.ndarray) -> bool:
@@ -91,7 +91,7 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_filters(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageFilters:
     """Learn the filters from about ``TRAINING_DOCS`` documents of each language, chosen by the hash of their id.
 
-    Rows without text or language are passed over. At most 64 languages can be told apart.
+    Rows without text or language are passed over.
     """
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sizes = labelled.groupBy("lang").count()
@@ -105,14 +105,12 @@ def train_filters(labelled: DataFrame, id: str = "doc_id", text: str = "text", l
     kept = typical.withColumn("rank", rank).where(F.col("rank") <= GRAMS_KEPT).select("lang", "gram").toPandas()
 
     names = sorted(kept["lang"].unique())
-    if len(names) > 64:
-        raise ValueError(f"{len(names)} languages; a slot has 64 bits")
-    masks = np.zeros(SLOTS, np.uint64)
+    masks = np.zeros((SLOTS, -(-len(names) // 64)), np.uint64)  # as many words as the languages need
     for i, name in enumerate(names):
         grams = kept["gram"][kept["lang"] == name].to_numpy().view(np.uint64)
         for probe in range(PROBES):
-            np.bitwise_or.at(masks, _slots(grams, probe), np.uint64(1 << i))
-    filled = np.array([np.count_nonzero(masks & np.uint64(1 << i)) / SLOTS for i in range(len(names))])
+            masks[_slots(grams, probe), i // 64] |= np.uint64(1 << i % 64)
+    filled = np.array([np.count_nonzero(masks[:, i // 64] & np.uint64(1 << i % 64)) / SLOTS for i in range(len(names))])
     return LanguageFilters(names, masks, filled**PROBES)
 
 

@@ -33,3 +33,13 @@ def test_texts_in_other_languages_go_unless_nothing_was_learned(spark):
     kept = lambda filters: sorted(r.doc_id for r in with_known_language(docs, filters).collect())
     assert kept(train_filters(labelled)) == [2, 3]
     assert kept(train_filters(docs)) == [1, 2, 3]
+
+
+def test_more_than_64_languages(spark):
+    rng = random.Random(9)
+    words = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)] for i in range(70)}  # made up for the test
+    rows = [(i, " ".join(rng.choices(words[lang], k=40)), lang) for i, lang in enumerate(list(words) * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = train_filters(docs)
+    assert filters.names == list(words)
+    assert all(r.lang_pred == r.lang for r in identify_languages(docs, filters).collect())
