@@ -19,6 +19,7 @@ from rigwatch.llm.nearest import nearest_by_product
 from rigwatch.llm.packing import pack_pieces, tokenize_pieces
 from rigwatch.llm.repeats import remove_repeats
 from rigwatch.llm.secrets import find_secrets
+from rigwatch.llm.set_join import join_similar
 from rigwatch.llm.url_rules import judge_urls, rule_table
 from rigwatch.session import materialize
 
@@ -120,3 +121,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, by shingles of four words."""
     return near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that each document is connected with by common shingles of five words."""
+    return join_similar(_table(spark, folder, "documents"))
