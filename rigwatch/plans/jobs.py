@@ -10,7 +10,8 @@ it is about to write, and only then writes to a :class:`LayerStore`:
   :func:`backfill_bronze_events` does the same with all files as one batch.
 * :func:`load_silver_failures` -- append unseen failures with their
   equipment; refuse to write anything while a failure does not resolve.
-* :func:`build_gold_summary` -- rebuild the gold snapshot from all of silver.
+* :func:`build_gold_summary` -- publish the gold snapshot from failure counts
+  per sensor, to which each run adds the failures that silver gained.
 * :func:`refresh_all` -- the five stages in order, stopping at the first one
   that raises.
 
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.operators import quality as Q
-from rigwatch.operators.parsing import accepted_lines, parse_log_lines, rejected_lines
+from rigwatch.operators.parsing import parse_log_lines
 from rigwatch.plans import event_loads as ev
 from rigwatch.plans import layers
 from rigwatch.plans.insert_only import InsertOnlyPlan
@@ -110,12 +111,15 @@ def _load_events(store: S.LayerStore, log_lines: DataFrame, stage: str, choose:
     if lines.isEmpty():
         raise FileNotFoundError(f"no log file matches *{ev.LOG_NAME_PART}*{ev.LOG_NAME_SUFFIX}")
     with temporary_stages(store.spark):
-        parsed = parse_log_lines(lines)
-        rejected = rejected_lines(parsed).select("line_id", "file_name", "line_no", "value", "reason")
+        # One parse, written by outcome. Only rejected lines keep their text.
+        rejects = F.col("reason").isNotNull()
+        parsed = parse_log_lines(lines).withColumns({"value": F.when(rejects, F.col("value")), "rejected": rejects.cast("int")})
+        parsed = materialize(parsed.select("line_id", "line_no", "arrived_at", "value", "reason", "rejected", "file_name", *ev.BRONZE_COLUMNS), "rejected")
+        rejected = parsed.where("rejected = 1").select("line_id", "file_name", "line_no", "value", "reason")
         known = store.read(S.QUARANTINE_LINES).select("file_name", "line_id")
         store.append(materialize(rejected.join(known, ["file_name", "line_id"], "left_anti")), S.QUARANTINE_LINES)
 
-        kept = materialize(ev.dedupe_per_file(accepted_lines(parsed)))
+        kept = materialize(ev.dedupe_per_file(parsed.where("rejected = 0")))
         # Only stored keys of the days this batch touches can collide with it.
         stored = store.read_for_dates(S.BRONZE_EVENTS, S.event_days(kept))
         new = ev.to_bronze_types(ev.unseen(choose(ev.loadable_events(kept)), stored))
@@ -125,36 +129,60 @@ def _load_events(store: S.LayerStore, log_lines: DataFrame, stage: str, choose:
         n = store.append(S.project(inserts, S.BRONZE_EVENTS), S.BRONZE_EVENTS)
 
         refused = ev.rejected_files(kept).withColumn("_refused", F.lit(True))
-        counts = ev.run_row_counts(lines, inserts).join(refused, "file_name", "left")
+        counts = ev.run_row_counts(parsed, inserts).join(refused, "file_name", "left")
         return report_runs(store, stage, "log", counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded")), n)
 
 
 def load_silver_failures(store: S.LayerStore) -> StageResult:
     """Append bronze failures not yet in silver, with their equipment.
 
-    Does nothing when bronze is empty. When new failures have no sensor
+    Reads what was written to bronze since the last load that succeeded; all
+    of it if bronze was corrected since. Does nothing when bronze is empty.
+    When new failures have no sensor
     assignment, or their equipment row is missing or incomplete, all of them
     are stored in the table of unresolved failures, silver stays as it is and
     :class:`CheckFailed` is raised. A load that succeeds empties that table.
     """
-    bronze = store.read(S.BRONZE_EVENTS)
-    if bronze.isEmpty():
+    last, since = store.last_write(S.BRONZE_EVENTS), store.progress(S.SILVER_FAILURES, S.BRONZE_EVENTS)
+    bronze = store.read(S.BRONZE_EVENTS, after=since, upto=last)
+    if not since and bronze.isEmpty():
         return StageResult("silver", skipped=True)
     with temporary_stages(store.spark):
-        new = layers.failures(bronze).join(store.read(S.SILVER_FAILURES).select("id"), "id", "left_anti")
-        enriched = materialize(layers.enrich_failures(new, store.read(S.BRONZE_SENSORS), store.read(S.BRONZE_EQUIPMENT)))
+        enriched = materialize(new_failures(store, layers.failures(bronze)))
         missing = S.project(layers.unresolved(enriched), S.SILVER_UNRESOLVED)
         if not (missing.isEmpty() and store.read(S.SILVER_UNRESOLVED).isEmpty()):
             store.replace(missing, S.SILVER_UNRESOLVED)
         Q.require_empty(missing, "silver: unresolved failures")
-        n = store.append(S.project(enriched, S.SILVER_FAILURES), S.SILVER_FAILURES)
+        n = store.append(S.project(enriched, S.SILVER_FAILURES), S.SILVER_FAILURES, {S.BRONZE_EVENTS: last} if last > since else None)
         return report_stage(store, "silver", n, n)
 
 
+def new_failures(store: S.LayerStore, failures: DataFrame) -> DataFrame:
+    """The failures that silver does not hold, with their equipment. Of silver, only their days are read."""
+    stored = store.read_for_dates(S.SILVER_FAILURES, S.event_days(failures))
+    return layers.enrich_failures(ev.unseen(failures, stored), store.read(S.BRONZE_SENSORS), store.read(S.BRONZE_EQUIPMENT))
+
+
+def count_failures(store: S.LayerStore, table: str, total: str) -> DataFrame:
+    """Bring a table that counts silver failures by its other columns up to date, and return it.
+
+    Failures written since the last count are added to it. After a correction of
+    silver, all are counted again.
+    """
+    last, since = store.last_write(S.SILVER_FAILURES), store.progress(table, S.SILVER_FAILURES)
+    if last > since:
+        keys = [c for c in S.columns(table) if c != total]
+        counts = store.read(S.SILVER_FAILURES, after=since, upto=last).groupBy(*keys).agg(F.count(F.lit(1)).alias(total))
+        if not store.replaced_between(S.SILVER_FAILURES, since, last):
+            counts = counts.unionByName(store.read(table)).groupBy(*keys).agg(F.sum(total).alias(total))
+        store.replace(S.project(counts, table), table, {S.SILVER_FAILURES: last})
+    return store.read(table)
+
+
 def build_gold_summary(store: S.LayerStore) -> StageResult:
-    """Rebuild the gold snapshot from all of silver and publish it whole."""
+    """Count the failures that silver gained, and publish the gold snapshot whole."""
     with temporary_stages(store.spark):
-        per_sensor = materialize(layers.sensor_failures(store.read(S.SILVER_FAILURES)))
+        per_sensor = count_failures(store, S.SENSOR_COUNTS, "sensor_failures")
         gold = materialize(layers.gold_from_sensor_counts(per_sensor))
         Q.require_empty(Q.key_not_unique(gold, list(layers.GOLD_KEY)), "gold: key not unique")
         n = store.replace(gold, S.GOLD_SUMMARY)

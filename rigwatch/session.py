@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Folders written by materialize() inside the running temporary_stages() blocks.
-_stages: list[list[str]] = []
+
+class _Stages(threading.local):
+    """Folders written by materialize() inside the running temporary_stages() blocks of a thread."""
+
+    def __init__(self) -> None:
+        self.blocks: list[list[str]] = []
+
+
+_stages = _Stages()
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -36,22 +44,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/rigwatch/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *by: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     The rows are written as Parquet to a new folder below the shared
     checkpoint folder and read back, so later steps neither recompute them
     nor depend on the executors that computed them, and still get column
     pruning and filter pushdown. Without a checkpoint folder (a bare local
-    session) the rows are cached instead.
+    session) the rows are cached instead. Columns in ``by`` partition the files.
     """
     spark = df.sparkSession
     if not checkpoint_dir(spark):
         return df.persist()
     path = scratch_path(spark, "stage")
-    if _stages:
-        _stages[-1].append(path)
-    df.write.parquet(path)
+    if _stages.blocks:
+        _stages.blocks[-1].append(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -60,13 +68,13 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that :func:`materialize` writes inside the block when it ends.
 
     For jobs whose results are stored or collected by then: nothing that reads
-    the materialised rows may be used afterwards.
+    the materialised rows may be used afterwards. Jobs in other threads keep theirs.
     """
-    _stages.append([])
+    _stages.blocks.append([])
     try:
         yield
     finally:
         jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-        for path in _stages.pop():
+        for path in _stages.blocks.pop():
             folder = jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(conf).delete(folder, True)

@@ -1,13 +1,16 @@
 """A Parquet store for the bronze, silver and gold layers.
 
-Each table is a folder under the store root. Insert-only tables (bronze,
-silver) grow by appends; the gold snapshot is replaced whole by writing a
-new numbered version next to the old ones, so a reader always sees one
-complete version and never a half-written one. Corrections of stored events
-replace a table in the same way, and later appends go to its latest version.
-A table may also have a
-*seed*: rows stored elsewhere before the store existed (for bronze events,
-the event table that was already loaded); reads return seed plus appends.
+Every write of a table goes to a folder of its own, and once it is complete, a
+small notice in the table's ``writes`` folder makes it count. A write adds rows
+(loads) or replaces all earlier ones (gold snapshots, corrections). These
+notices are the one place that says what a table holds, for batch reads and for
+streams alike: a reader sees a write whole or not at all, and a stream goes on
+after a correction. A notice can also record how far the rows go that the write
+was made from, so that the next load starts there; both take effect together.
+
+A table may also have a *seed*: rows stored elsewhere before the store existed
+(for bronze events, the event table that was already loaded); reads return
+seed plus stored rows.
 
 The anti-join that keeps loads insert-only reads the table it appends to,
 so a table must have a single writer at a time.
@@ -16,9 +19,12 @@ so a table must have a single writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-import re
+import json
+import uuid
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BRONZE_EQUIPMENT = "bronze/equipment"
@@ -26,6 +32,7 @@ BRONZE_SENSORS = "bronze/equipment_sensors"
 BRONZE_EVENTS = "bronze/equipment_failure_sensors"
 SILVER_FAILURES = "silver/equipment_failure_sensors"
 GOLD_SUMMARY = "gold/equipment_failures_summary"
+SENSOR_COUNTS = "gold/sensor_failure_counts"
 SILVER_PENDING = "silver/pending_failures"
 SILVER_UNRESOLVED = "silver/unresolved_failures"
 LEADERBOARD = "gold/equipment_leaderboard"
@@ -44,6 +51,7 @@ SCHEMAS = {
     GOLD_SUMMARY: "equipment_id bigint, name string, group_name string, total_failures bigint, "
     "avg_failures_per_asset double, sensor_id bigint, sensor_failures bigint, "
     "sensor_rank_by_equipment bigint, sensor_rank_by_equipment_group bigint",
+    SENSOR_COUNTS: "equipment_id bigint, name string, group_name string, sensor_id bigint, sensor_failures bigint",
     SILVER_PENDING: "id string, equipment_id bigint, sensor_id bigint, name string, group_name string, "
     "type_msg string, temperature float, vibration float, ts_utc timestamp_ntz",
     SILVER_UNRESOLVED: "id string, sensor_id bigint, equipment_id bigint",
@@ -56,13 +64,20 @@ SCHEMAS = {
     "status string, run_id string",
 }
 
-_VERSION = re.compile(r"version=(\d+)$")
-
 # Event tables are stored partitioned by the event's calendar day. An event
 # key embeds its timestamp, so a load only needs the stored keys of the days
 # it touches, and Spark can skip every other day's files.
 DATE_PARTITIONED = {BRONZE_EVENTS: "ts_utc", SILVER_FAILURES: "ts_utc"}
 EVENT_DATE = "event_date"
+NOTICE_SCHEMA = "number bigint, kind string, folder string"
+
+
+class Write(NamedTuple):
+    """One write of a table. Its kind is 'add', 'replace' or, if it only records progress, 'mark'."""
+
+    number: int
+    kind: str
+    folder: str
 
 
 def columns(table: str) -> list[str]:
@@ -90,62 +105,89 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
 
-    # -- paths ---------------------------------------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    # -- writes of a table ---------------------------------------------------
+    def notices(self, table: str) -> str:
+        """The folder with a JSON file for each write of a table (see :data:`NOTICE_SCHEMA`)."""
+        fs, folder = self._fs(f"{self.root}/{table}/writes")
+        fs.mkdirs(folder)  # a stream may start before the first write
+        return f"{self.root}/{table}/writes"
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf), hpath
-
-    def _has_data(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return fs.exists(hpath) and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
-
-    def _versions(self, table: str) -> list[int]:
-        fs, hpath = self._fs(self.path(table))
-        if not fs.exists(hpath):
-            return []
-        found = []
-        for status in fs.listStatus(hpath):
-            m = _VERSION.search(status.getPath().getName())
-            if m and self._has_data(status.getPath().toString()):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _writes(self, table: str) -> list[Write]:
+        fs, folder = self._fs(self.notices(table))
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        parts = [n.split(".") for n in names if not n.startswith(("_", "."))]
+        return sorted(Write(int(number), kind, folder) for number, kind, folder, _ in parts)
+
+    def _notice(self, table: str, write: Write) -> str:
+        return f"{self.notices(table)}/{write.number:08d}.{write.kind}.{write.folder}.json"
+
+    def _next(self, table: str, kind: str) -> Write:
+        return Write(self.last_write(table) + 1, kind, uuid.uuid4().hex)
+
+    def last_write(self, table: str) -> int:
+        """The number of the latest write; 0 before the first."""
+        return max((w.number for w in self._writes(table)), default=0)
+
+    def progress(self, table: str, source: str) -> int:
+        """The last write of ``source`` whose rows ``table`` has taken in."""
+        io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+        for write in reversed(self._writes(table)):
+            fs, path = self._fs(self._notice(table, write))
+            stream = fs.open(path)
+            try:
+                known = json.loads(io.toString(stream, "UTF-8"))["progress"]
+            finally:
+                stream.close()
+            if source in known:
+                return known[source]
+        return 0
+
+    def replaced_between(self, table: str, after: int, upto: int) -> bool:
+        """Whether a write after the first and up to the second replaced earlier rows."""
+        return any(w.kind == "replace" and after < w.number <= upto for w in self._writes(table))
+
+    def _announce(self, table: str, write: Write, progress: dict[str, int] | None) -> None:
+        fs, hidden = self._fs(f"{self.notices(table)}/_{write.folder}")
+        out = fs.create(hidden, False)
+        out.writeBytes(json.dumps({**write._asdict(), "progress": progress or {}}))
+        out.close()
+        if not fs.rename(hidden, self._fs(self._notice(table, write))[1]):
+            raise RuntimeError(f"write {write.number} of {table} could not be announced")
 
     # -- reads -------------------------------------------------------------
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    def read(self, table: str, seed: bool = True) -> DataFrame:
-        """The table's current rows: its seed (unless left out), plus appended
-        or latest snapshot rows; empty (with the table's schema) when nothing
-        is stored."""
-        schema_cols = columns(table)
+    def _stored(self, table: str, after: int, upto: int | None) -> DataFrame | None:
+        writes = [w for w in self._writes(table) if upto is None or w.number <= upto]
+        base = max((w.number for w in writes if w.kind == "replace"), default=0)
+        first = base if base > after else after + 1
+        folders = [f"{self.root}/{table}/write={w.folder}" for w in writes if w.number >= first and w.kind != "mark"]
+        if not folders:
+            return None
+        schema = SCHEMAS[table] + (f", {EVENT_DATE} date" if table in DATE_PARTITIONED else "")
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
+
+    def read(self, table: str, seed: bool = True, after: int = 0, upto: int | None = None) -> DataFrame:
+        """The table's current rows: its seed (unless left out) and what is stored.
+
+        ``after`` and ``upto`` are numbers of writes. Only what was written
+        after the first is read then, without the seed; if earlier rows were
+        replaced since, that is all stored rows.
+        """
+        return self._read(table, F.lit(True), F.lit(True), seed and not after, after, upto)
+
+    def _read(self, table: str, seed_rows: Column, stored_rows: Column, seed: bool = True, after: int = 0, upto: int | None = None) -> DataFrame:
         parts = []
         if seed and table in self.seeds:
-            parts.append(self.seeds[table].select(*schema_cols))
-        if self._has_files(folder := self._folder(table)):
-            parts.append(self.spark.read.parquet(folder).select(*schema_cols))
-        if not parts:
-            return self.empty(table)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _folder(self, table: str) -> str:
-        """Where the table's current rows lie: its latest version, if it was ever replaced."""
-        versions = self._versions(table)
-        return f"{self.path(table)}/version={versions[-1]}" if versions else self.path(table)
-
-    def _has_files(self, folder: str) -> bool:
-        fs, hpath = self._fs(folder)
-        return fs.exists(hpath) and any(
-            st.getPath().getName().startswith(("part-", EVENT_DATE + "=")) for st in fs.listStatus(hpath)
-        )
+            parts.append(self.seeds[table].where(seed_rows).select(*columns(table)))
+        if (stored := self._stored(table, after, upto)) is not None:
+            parts.append(stored.where(stored_rows).select(*columns(table)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.empty(table)
 
     def read_for_dates(self, table: str, days: list[dt.date]) -> DataFrame:
         """The rows of an event table whose event day is in ``days``.
@@ -153,54 +195,40 @@ class LayerStore:
         The days are a plain filter on the partition column, so Spark lists
         and reads only their folders. Their number is bounded by the calendar.
         """
-        ts_col = DATE_PARTITIONED[table]
-        schema_cols = columns(table)
-        parts = []
-        if table in self.seeds:
-            parts.append(self.seeds[table].select(*schema_cols).where(F.to_date(ts_col).isin(days)))
-        if self._has_files(folder := self._folder(table)):
-            stored = self.spark.read.parquet(folder)
-            parts.append(stored.where(F.col(EVENT_DATE).isin(days)).select(*schema_cols))
-        if not parts:
-            return self.empty(table)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    # -- writes ------------------------------------------------------------
-    def append(self, df: DataFrame, table: str) -> int:
+        return self._read(table, F.to_date(DATE_PARTITIONED[table]).isin(days), F.col(EVENT_DATE).isin(days))
+
+    # -- adding and replacing rows --------------------------------------------
+    def append(self, df: DataFrame, table: str, progress: dict[str, int] | None = None) -> int:
         """Append ``df`` and return the number of rows written.
 
         The count is observed during the write itself. ``df`` is first asked
         for one row, so materialise it if that row is costly to find.
+        ``progress`` gives, by source table, the last write taken in.
         """
         if df.isEmpty():
             # Nothing to write; adaptive execution would drop the empty plan,
             # metrics node included, so there would be no count to observe.
+            if progress:
+                self._announce(table, self._next(table, "mark"), progress)
             return 0
-        return self._write(df, table, self._folder(table), "append")
+        return self._write(df, table, "add", progress)
+
+    def replace(self, df: DataFrame, table: str, progress: dict[str, int] | None = None) -> int:
+        """Publish ``df`` as the table's new complete contents; readers see the old rows or the new ones, never a mix."""
+        return self._write(df, table, "replace", progress)
 
-    def _write(self, df: DataFrame, table: str, folder: str, mode: str) -> int:
-        obs = Observation(f"{mode}_{table.replace('/', '_')}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    def _write(self, df: DataFrame, table: str, kind: str, progress: dict[str, int] | None) -> int:
+        write = self._next(table, kind)
+        folder = f"{self.root}/{table}/write={write.folder}"
+        obs = Observation(f"{kind}_{table.replace('/', '_')}")
+        rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if table in DATE_PARTITIONED:
             # Rebalance by day: one file per day per write instead of one per
             # task and day, while adaptive execution still splits a hot day
             # into several files.
-            observed = observed.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table])).hint("rebalance", EVENT_DATE)
-            observed.write.mode(mode).partitionBy(EVENT_DATE).parquet(folder)
+            rows = rows.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table])).hint("rebalance", EVENT_DATE)
+            rows.write.partitionBy(EVENT_DATE).parquet(folder)
         else:
-            observed.write.mode(mode).parquet(folder)
+            rows.write.parquet(folder)
+        self._announce(table, write, progress)
         return int(obs.get.get("rows", 0))
-
-    def replace(self, df: DataFrame, table: str) -> int:
-        """Publish ``df`` as the table's new complete version.
-
-        The rows go to a new ``version=N`` folder; readers switch to it only
-        once Spark has committed it (its ``_SUCCESS`` marker exists), so a
-        reader sees the old snapshot or the new one, never a mix.
-        """
-        versions = self._versions(table)
-        nxt = (versions[-1] + 1) if versions else 1
-        return self._write(df, table, f"{self.path(table)}/version={nxt}", "overwrite")

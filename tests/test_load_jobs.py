@@ -1,14 +1,18 @@
 """Stored results of the load jobs: clean reruns, reports, unresolved failures, pruning, time zones."""
 
 import datetime as dt
+import threading
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import EVENT_SCHEMA, equipment_docs, line, log_lines, sensor_files
 
 from rigwatch.operators.quality import CheckFailed
-from rigwatch.plans import analyses, jobs
+from rigwatch.plans import analyses, corrections, jobs, layers
+from rigwatch.session import materialize, temporary_stages
 from rigwatch.sources import store as S
 from rigwatch.sources.deliveries import Deliveries
+from rigwatch.streaming import streams
 
 FILE = "equipment_failure_sensors_20240310_u1.txt"
 
@@ -101,3 +105,51 @@ def test_profile_leaves_out_readings_that_are_no_numbers(spark):
     row = analyses.reading_profile(silver(spark, rows)).first()
     assert (row.n_events, row.temperature_mean, row.vibration_median) == (6, 4.0, 4.0)
     assert row.temperature_stddev == pytest.approx(2.943920, abs=1e-5)
+
+
+def test_loads_and_streams_take_in_only_new_rows_and_follow_corrections(spark, scratch):
+    d = deliveries(spark, [line("2024-03-10 00:00:01", "ERROR", 10), line("2024-03-10 00:00:02", "ERROR", 10)])
+    store = S.LayerStore(spark, scratch)
+    jobs.refresh_all(store, d)
+
+    def streamed():
+        writes = streams.read_table_stream(spark, store, S.SILVER_FAILURES)
+        streams.start_equipment_leaderboard(writes, store, f"{scratch}/progress", available_now=True).awaitTermination()
+        return [tuple(r) for r in store.read(S.LEADERBOARD).collect()]
+
+    assert streamed() == [(1, "PUMP", 2)]
+    before = set(store.read(S.BRONZE_EVENTS).inputFiles())
+    more = log_lines(spark, {FILE.replace("u1", "u2"): [line("2024-03-10 00:00:03", "ERROR", 10)]})
+    jobs.load_bronze_events(store, more)
+    unread = store.read(S.BRONZE_EVENTS, after=store.progress(S.SILVER_FAILURES, S.BRONZE_EVENTS))
+    assert unread.count() == 1 and unread.inputFiles() and not before & set(unread.inputFiles())
+    assert jobs.load_silver_failures(store).rows_inserted == 1
+    assert jobs.load_silver_failures(store).rows_inserted == 0
+    assert store.read(S.BRONZE_EVENTS, after=store.progress(S.SILVER_FAILURES, S.BRONZE_EVENTS)).inputFiles() == []
+
+    renamed = spark.createDataFrame([(1, "NEW PUMP", "G", 1, 1, 1)], "equipment_id long, name string, group_name string, delivered_at int, doc_id int, record_no int")
+    nothing = spark.createDataFrame([], "sensor_id long, equipment_id long, file_name string, line_no long, line_id long")
+    corrections.apply_dimension_changes(store, renamed, nothing)
+    assert streamed() == [(1, "NEW PUMP", 3)]
+    corrections.withdraw_log_files(store, d.log_lines.unionByName(more), F.col("file_name") == FILE)
+    assert streamed() == [(1, "NEW PUMP", 1)]
+    gold, recounted = (sorted(map(tuple, f.collect())) for f in (store.read(S.GOLD_SUMMARY), layers.gold_summary(store.read(S.SILVER_FAILURES))))
+    assert gold == recounted and len(gold) == 1
+
+
+def test_a_job_keeps_its_intermediate_rows_while_another_ends(spark):
+    started, ended = threading.Event(), threading.Event()
+
+    def other_job():
+        with temporary_stages(spark):
+            materialize(spark.range(3))
+            started.wait()
+        ended.set()
+
+    thread = threading.Thread(target=other_job)
+    thread.start()
+    with temporary_stages(spark):
+        rows = materialize(spark.range(5))
+        started.set()
+        assert ended.wait(60) and rows.count() == 5
+    thread.join()

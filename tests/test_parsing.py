@@ -6,7 +6,7 @@ import math
 import pytest
 from helpers import log_lines
 
-from rigwatch.operators.parsing import parse_log_lines
+from rigwatch.operators.parsing import parse_log_lines, split_log_fields
 
 BASE = "[2021-03-04 05:06:07]\tERROR\tsensor[12]:\t(temperature\t81.25, vibration\t-40.5)"
 TS = dt.datetime(2021, 3, 4, 5, 6, 7)
@@ -93,3 +93,10 @@ def test_long_trailing_text_is_fast_and_ignored(spark):
     lines = log_lines(spark, {"f.txt": [BASE.replace("]\t", "] " + junk + "\t", 1)]})
     row = parse_log_lines(lines).collect()[0]
     assert row.reason is None and row.id == "2021-03-04T05:06:07_12"
+
+
+def test_fields_are_split_at_the_first_three_tabs(spark):
+    values = [" [t]\tERROR\tsensor[1]:\t(a\tb, c\td)\textra\t", "[t]\tERROR\tsensor[1]:", "[t]\t\t\t", "", "[t]\tERROR\t\tx"]
+    lines = spark.createDataFrame([*enumerate(values)], "line_id long, value string")
+    got = {r.line_id: tuple(r)[1:] for r in split_log_fields(lines).collect()}
+    assert got == {0: ("ERROR", "sensor[1]:", "(a\tb, c\td)\textra"), 1: (None,) * 3, 2: (None,) * 3, 3: (None,) * 3, 4: ("ERROR", "", "x")}

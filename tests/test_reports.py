@@ -47,3 +47,13 @@ def test_rank_gaps_after_ties(spark):
     df = spark.createDataFrame([(1, "a", 3), (1, "b", 3), (1, "c", 1), (2, "d", 7)], "g bigint, s string, n bigint")
     ranks = {r.s: r.rk for r in rank_desc(df, ["g"], "n", "rk").collect()}
     assert ranks == {"a": 1, "b": 1, "c": 3, "d": 1}
+
+
+def test_group_averages_ascend_with_ties_by_id(spark):
+    rows = [tuple(r) for r in R.group_average_report(spark.createDataFrame(ROWS, GOLD)).collect()]
+    assert rows == [
+        (4, "Pump-É1", "HVAC", 1.0),
+        (1, "PUMP-A", "GAS COMPRESSION", 5.0),
+        (2, "PUMP-B", "Gas Compression", 5.0),
+        (3, "VALVE-c7", "WATER INJECTION", 9.0),
+    ]
