@@ -202,7 +202,8 @@ def join_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     members = materialize(members.join(nodes.select("node", "n_shingles"), "node"))
 
     wanted = materialize(nodes.join(members, "node", "leftsemi").select("node", "id", "print_a"))
-    texts = materialize(work.join(wanted, "id").select("node", "print_a", "text"))
+    # the copies grow with the documents, so they are never broadcast; the plan is the same at any size
+    texts = materialize(work.join(wanted.hint("merge"), "id").select("node", "print_a", "text"))
     reached = connected_components(_links(members, texts, words, percent, tokens))
 
     named = nodes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node")).select("component", "id", *prints)
