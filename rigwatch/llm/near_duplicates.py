@@ -106,8 +106,8 @@ def links_within(ids: list[int], sets: list[np.ndarray], threshold: int) -> Iter
 
 
 def _link_task(words: int, threshold: int):
-    def out(keyed: dict[int, np.ndarray]) -> pa.RecordBatch:
-        found = list(links_within(list(keyed), list(keyed.values()), threshold)) if len(keyed) > 1 else []
+    def out(keyed: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
+        found = list(links_within([id for id, _ in keyed], list(keyed.values()), threshold)) if len(keyed) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,7 @@ def _link_task(words: int, threshold: int):
                         if len(members) > 1:
                             yield out(members)
                         group, members = names[row], {}
-                    members[ids[row]] = shingles
+                    members[ids[row], int(shingles.sum(dtype=np.uint64))] = shingles  # an id may have several texts
         if len(members) > 1:
             yield out(members)
 
@@ -158,7 +158,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         .select("leader", "id", F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")).cast("string").alias("block"))
     )
     links = (
-        placed.join(work, "id")
+        # the copies grow with the documents, so they are never broadcast; the plan is the same at any size
+        work.join(placed.hint("merge"), "id")
         .repartition("leader", "block")
         .sortWithinPartitions("leader", "block")
         .mapInArrow(_link_task(words, percent), "a long, b long")

@@ -55,6 +55,14 @@ def test_rows_without_id_repeated_rows_and_an_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = random.Random(5)
+    first, second = ([str(rng.random()) for _ in range(200)] for _ in range(2))
+    texts = [(7, first), (5, [*first[1:], "x"]), (7, second), (6, [*second[1:], "x"]), (4, first[:99] + second[:99])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == [(4, 4), (5, 5), (6, 5), (7, 5), (7, 5)]
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
