@@ -24,8 +24,8 @@ from pyspark.sql.window import Window
 
 from rigwatch.session import materialize
 
-#: Words whose ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 50_000
+#: Words whose ids a Python worker remembers, at about 200 bytes each. The first it meets are the frequent ones, so they stay.
+REMEMBERED = 200_000
 _PIECES = "part int, nth long, doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
@@ -72,13 +72,13 @@ class WordTokenizer:
     def _get(self, word: str) -> bytes:
         ids = self._known.get(word)
         if ids is None:
-            ids = self._known[word] = self._word(word)
+            ids = self._word(word)
+            if len(self._known) < REMEMBERED:
+                self._known[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
         known = self._known
         return b"".join([known[w] if w in known else self._get(w) for w in text.replace("\n", " ").split(" ")])
 
