@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import struct
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -91,7 +92,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
     ``tokenizer`` is the path of a tokenizer file on the driver. Returns
     ``doc_id``, ``start``, ``length``, ``ids`` (binary, little-endian unsigned
-    32-bit), ``doc_tokens``, and ``part`` and ``nth``, which number the pieces.
+    32-bit), ``doc_tokens``, and ``part`` and ``nth``, which number the pieces of
+    each length.
     A null or empty text has only the ``end_id``; null ids and repeated rows
     are documents like others.
     """
@@ -103,7 +105,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, nth = TaskContext.get().partitionId(), 0
+        part, seen = TaskContext.get().partitionId(), Counter()
         key = hash(definition.value)  # workers are used again, with the words they know
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(definition.value)
@@ -115,8 +117,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
                     ids = (encode(value) if value else b"") + ending
                     for cut in range(0, len(ids), most):
                         piece = ids[cut : cut + most]
-                        rows.append((part, nth, doc, cut // 4, len(piece) // 4, piece, len(ids) // 4))
-                        nth += 1
+                        length = len(piece) // 4
+                        rows.append((part, seen[length], doc, cut // 4, length, piece, len(ids) // 4))
+                        seen[length] += 1
                 types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["part", "nth", "doc_id", "start", "length", "ids", "doc_tokens"])
         pa.default_memory_pool().release_unused()  # the worker lives on
@@ -176,7 +179,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     places = spark.createDataFrame(slots, "length long, first long, until long, base long, offset long, each long")
     places = places.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "until", "base", "offset", "each"))).alias("places"))
 
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "part").orderBy("nth")) - 1
+    rank = F.col("before") + F.col("nth")
     placed = pieces.join(per_part.drop("n"), ["length", "part"]).withColumn("rank", rank).join(F.broadcast(places), "length")
     place = F.filter("places", lambda p: (p["first"] <= F.col("rank")) & (F.col("rank") < p["until"]))[0]
     nth = F.col("rank") - F.col("place.first")
