@@ -36,10 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows without an id stay."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows without an id stay, and so do different texts under one id.
+    """
     _bound_batches(spark)
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "leftsemi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "leftsemi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 
