@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -23,16 +25,20 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Characters in the window over a candidate, and the candidates themselves.
+#: Characters in the window over a candidate, and the candidates themselves. The window of a shorter candidate is all of it.
 WINDOW = 24
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{%d,}" % WINDOW)
-#: Bits a character that a window must reach, by class. Of 24 random characters, hexadecimal ones have about 3.4 bits and base-64 ones 4.3; words have fewer.
-LIMITS = {"hex": 3.0, "base36": 3.7, "base64": 4.0}
-#: Forms of strings that look random but are no secrets: UUIDs, dates and times, paths of words, and placeholders.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+#: Bits a character that a window must reach, by class. Of 24 random characters, hexadecimal ones have about 3.4 bits and
+#: base-64 ones 4.3; words have fewer. Letters of one case may be joined words, which reach 4 bits only rarely.
+LIMITS = {"hex": 3.0, "base36": 3.7, "base64": 4.0, "letters": 4.05}
+#: What each character that a window lacks takes off its limit.
+SHORTER = 0.05
+#: Forms of strings that look random but are no secrets: UUIDs, dates and times, paths of words, words in camel case, and placeholders.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9TZ/_+-]+",
-    r"/?([a-z]+|[A-Z]+|[0-9]+|[A-Z][a-z]+)([/_-]([a-z]+|[A-Z]+|[0-9]+|[A-Z][a-z]+))+/?",
+    r"/*([a-z]+|[A-Z]+|[0-9]+|[A-Z][a-z]+)([/_-]([a-z]+|[A-Z]+|[0-9]+|[A-Z][a-z]+))+/?",
+    r"[a-z]*([A-Z][a-z]{2,})+",
     r".*(?i:example|sample|placeholder|xxxx).*",
 )
 
@@ -57,6 +63,8 @@ def window_entropy(text: str, width: int = WINDOW) -> Iterator[float]:
 def character_class(text: str) -> str:
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
         return "hex"
+    if re.fullmatch(r"[a-z]+|[A-Z]+", text):
+        return "letters"
     return "base36" if re.fullmatch(r"[0-9a-z]+|[0-9A-Z]+", text) else "base64"
 
 
@@ -71,11 +79,14 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 def random_strings(text: str, known: list[tuple[int, int, int]], allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """(start, kind, end) of candidates outside the known findings with a window of high entropy."""
     found = []
+    starts, reached = [start for start, *_ in known], [0, *accumulate((end for *_, end in known), max)]
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in known) or allowed.fullmatch(m[0]):
+        # known findings that start before the candidate ends must not reach into it
+        if reached[bisect_left(starts, m.end())] > m.start() or allowed.fullmatch(m[0]):
             continue
-        limit = LIMITS[character_class(m[0])]
-        if any(bits >= limit for bits in window_entropy(m[0])):
+        width = min(WINDOW, len(m[0]))
+        limit = LIMITS[character_class(m[0])] - SHORTER * (WINDOW - width)
+        if any(bits >= limit for bits in window_entropy(m[0], width)):
             found.append((m.start(), 3, m.end()))
     return found
 
