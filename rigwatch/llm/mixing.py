@@ -19,6 +19,8 @@ from rigwatch.llm.columns import apart
 MOST_REPEATS = 3
 #: Documents that are ranked in one place, about.
 CELL_ROWS = 20_000
+#: Expected copies are whole numbers of 1 / 2**SHIFT, so that sums over billions of documents stay exact.
+SHIFT = 24
 
 
 def word_count(text: Column) -> Column:
@@ -59,8 +61,9 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     ids, repeated rows or empty tables.
     """
     added = ("size", "source_size", "target", "copies")
-    names = [c for c in docs.columns if c not in added]
-    sized = docs.select(*names).withColumn("size", word_count(F.col(text)))
+    numbered, name = apart(docs)
+    id, text, source = name[id], name[text], name[source]
+    sized = numbered.withColumn("size", word_count(F.col(text)))
     # like sizes are neighbours: eight steps for each doubling; a cell holds a bounded number of documents of a step
     step = F.floor(F.log2(F.col("size") + 1) * 8)
     cells = docs.agg(F.greatest(F.ceil(F.count("*") / CELL_ROWS), F.lit(1))).scalar()
@@ -78,10 +81,12 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     inside = Window.partitionBy("_source", "_step", "_cell").orderBy("size", F.col(id), "tie")
     rank = F.col("before") + F.row_number().over(inside)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # an offset between 0.05 and 0.95 keeps whole expectations clear of rounding
-    offset = F.lit(0.05) + F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << 20)) / F.lit((1 << 20) / 0.9)
-    crossed = F.floor(rank * expected + offset) - F.floor((rank - 1) * expected + offset)
-    return placed.withColumn("copies", crossed.cast("int")).select(*names, *added)
+    share = F.round(expected * (1 << SHIFT)).cast("long")
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << SHIFT))
+    placed = placed.withColumns({"until": rank * share + offset, "expected": share})
+    crossed = F.shiftright("until", SHIFT) - F.shiftright(F.col("until") - F.col("expected"), SHIFT)
+    kept = [F.col(name[c]).alias(c) for c in docs.columns if c not in added]
+    return placed.withColumn("copies", crossed.cast("int")).select(*kept, *added)
 
 
 def emit_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (5, 2, 1), seed: int = 7) -> DataFrame:

@@ -1,9 +1,12 @@
 """Source targets by repeated sharing, and the words a mix takes."""
 
+import math
 import random
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rigwatch.llm.mixing import emit_copies, mix_sources
 
@@ -50,3 +53,16 @@ def test_emitted_copies_keep_their_columns(spark):
     copies = emit_copies(docs)
     assert copies.columns == docs.columns and {r["size"] for r in copies.collect()} <= {7, 8, 9}
     assert emit_copies(docs.limit(0)).count() == 0
+
+
+def test_every_document_has_its_chance(spark):
+    rows = [(i, "a b c", "large") for i in range(90)] + [(i, "a b c", "small") for i in range(90, 100)]
+    docs = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, source string, step int, before int")
+    drawn = [mix_sources(docs, seed=s).select("doc_id", "copies", "source_size", "target", "step", "before") for s in range(24)]
+    taken = {}
+    for r in reduce(DataFrame.unionByName, drawn).collect():
+        expected = r.target / r.source_size
+        assert math.floor(expected) <= r.copies <= math.ceil(expected)
+        taken.setdefault(r.doc_id, []).append((r.copies, expected))
+    # of 24 draws, each within five standard deviations of what is expected
+    assert all(abs(sum(c - e for c, e in draws)) <= 5 * math.sqrt(24) / 2 for draws in taken.values())
