@@ -35,7 +35,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, id: str =
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
     vec_id, and a query never finds its own id. Vectors that are null or hold a
     null or non-finite component take no part, nor do rows without an id.
-    Repeated rows are found repeatedly. Products are exact up to 2**53.
+    Repeated rows are found repeatedly, but searched for once. Products are exact up to 2**53.
     """
     scaled = F.transform("vector", lambda x: F.floor(x * SCALE).cast("double"))
     vectors, queries = (usable_vectors(v, id, vector).select("id", scaled.alias("vector")) for v in (vectors, queries))

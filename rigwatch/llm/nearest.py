@@ -67,7 +67,8 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, id:
     Returns query_id, rank (from 1), vec_id and score, the inner product in
     double precision; ties go to the smaller vec_id, and a query never finds its
     own id. Vectors that are null, zero, or hold a null or non-finite component
-    take no part, nor do rows without an id. Repeated rows are found repeatedly.
+    take no part, nor do rows without an id. Repeated rows are
+    found repeatedly, but searched for once.
     """
     nonzero = F.exists("vector", lambda x: x != 0)
     vectors, queries = (usable_vectors(v, id, vector).where(nonzero) for v in (vectors, queries))

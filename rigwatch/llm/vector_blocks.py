@@ -54,9 +54,11 @@ def search_in_blocks(index: DataFrame, queries: DataFrame, search: Callable[[],
     """The ``k`` best vectors for each query: query_id, rank, vec_id and score.
 
     ``index`` has id, vector and perhaps a further column of lists, ``queries``
-    has id and vector. Only vectors of the query's length are compared.
+    has id and vector. Only vectors of the query's length are compared. An id
+    that repeats among the queries is searched once, with the vector that sorts first.
     """
     spark = index.sparkSession
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     schema = f"query_id long, vec_id long, score {score_type}"
     kind = pa.int64() if score_type == "long" else pa.float64()
     found = []

@@ -51,3 +51,11 @@ def test_neighbours_found(spark):
         hits += len(set(best) & {v for _, v, _ in mine})
     assert hits >= 0.9 * 20 * 50
     assert nearest_by_product(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_repeated_query_is_searched_once(spark):
+    rows = [(i, [float(i), 1.0], 1) for i in (1, 2, 3, 4, 4)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    for search in (top_products, nearest_by_product):
+        got = search(table, table.where("vec_id = 4"), k=3).collect()
+        assert sorted((r.rank, r.vec_id) for r in got) == [(1, 3), (2, 2), (3, 1)]
