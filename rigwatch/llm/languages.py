@@ -10,7 +10,8 @@ chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from rigwatch.llm.columns import apart
-from rigwatch.llm.hashing import RangeHashes, text_slices
+from rigwatch.llm.hashing import SLICE_BYTES, RangeHashes, text_slices
 
 #: Bytes in an n-gram. They may span a space, so that word starts and ends count.
 GRAM = 5
@@ -48,17 +49,20 @@ class LanguageFilters(NamedTuple):
     masks: np.ndarray
     chance: np.ndarray
 
-    def counts(self, grams: np.ndarray) -> tuple[np.ndarray, int]:
+    def counts(self, slices: Iterable[np.ndarray]) -> tuple[np.ndarray, int]:
         """How many of the n-grams each language contains beyond chance, and how many were looked up."""
-        found = self.masks[_slots(grams, 0)]
-        for probe in range(1, PROBES):
-            found = found & self.masks[_slots(grams, probe)]
-        hits = np.array([np.count_nonzero(found[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.names))], float)
-        return np.clip((hits - len(grams) * self.chance) / (1 - self.chance), 0, None), len(grams)
-
-    def beyond_chance(self, grams: np.ndarray) -> bool:
+        hits, n = np.zeros(len(self.names)), 0
+        for grams in slices:
+            found = self.masks[_slots(grams, 0)]
+            for probe in range(1, PROBES):
+                found = found & self.masks[_slots(grams, probe)]
+            hits += [np.count_nonzero(found[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.names))]
+            n += len(grams)
+        return np.clip((hits - n * self.chance) / (1 - self.chance), 0, None), n
+
+    def beyond_chance(self, slices: Iterable[np.ndarray]) -> bool:
         """Whether some language has more of the different n-grams than full slots explain, or there are too few to tell."""
-        counts, n = self.counts(np.unique(grams))
+        counts, n = self.counts([reduce(np.union1d, slices)])
         return n < FEW or bool(np.any(counts * (1 - self.chance) > 1 + 4 * np.sqrt(n * self.chance * (1 - self.chance))))
 
 
@@ -66,14 +70,17 @@ def _slots(grams: np.ndarray, probe: int) -> np.ndarray:
     return ((grams >> np.uint64(24 * probe)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """Hashes of the n-grams of a text, with everything but letters read as one space."""
-    letters = _SPACES[data]
-    gap = letters == 32
-    keep = np.ones(len(gap), bool)
-    keep[1:] = ~(gap[1:] & gap[:-1])
-    framed = np.concatenate([[32], letters[keep], [32]]).astype(np.uint8)
-    return RangeHashes(framed).windows(GRAM)
+def _grams(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the n-grams of a text, slice by slice, with everything but letters read as one space."""
+    space = np.full(1, 32, np.uint8)
+    carried = space
+    for at in range(0, max(1, len(data)), SLICE_BYTES):
+        end = at + SLICE_BYTES
+        letters = np.concatenate([carried, _SPACES[data[at:end]], space[: end >= len(data)]])
+        gap = letters == 32
+        letters = letters[np.concatenate([[True], ~(gap[1:] & gap[:-1])])]
+        yield RangeHashes(letters).windows(GRAM)
+        carried = letters[1 - GRAM :]
 
 
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +89,7 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[str, list[np.ndarray]] = {}
         for piece in text_slices(batch.column("text")):
             for row, (a, b) in enumerate(zip(piece.bounds[:-1].tolist(), piece.bounds[1:].tolist()), piece.first):
-                parts.setdefault(langs[row], []).append(_grams(piece.data[a:b]))
+                parts.setdefault(langs[row], []).extend(_grams(piece.data[a:b]))
         for lang, grams in parts.items():
             value, n = np.unique(np.concatenate(grams), return_counts=True)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(value), pa.string()), "gram": value.view(np.int64), "n": n})
@@ -129,12 +136,12 @@ def _with_found(docs: DataFrame, filters: LanguageFilters, text: str) -> DataFra
                     scores.append(0.0)
                     known.append(letters)
                     continue
-                grams = _grams(np.frombuffer(value.encode(), np.uint8))
-                counts, n = model.counts(grams)
+                data = np.frombuffer(value.encode(), np.uint8)
+                counts, n = model.counts(_grams(data))
                 best = int(np.argmax(counts))
                 names.append(model.names[best])
                 scores.append(float(counts[best] / counts.sum()) if counts[best] else 0.0)
-                known.append(bool(counts[best] > n / 4) or model.beyond_chance(grams))
+                known.append(bool(counts[best] > n / 4) or model.beyond_chance(_grams(data)))
             yield pd.DataFrame({"lang_pred": names, "score": scores, "known": known})
 
     return docs.withColumn("_found", F.pandas_udf(predict, "lang_pred string, score double, known boolean")(F.col(text).cast("string")))

@@ -46,14 +46,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out(id: Column) -> Column:
-    """A fifth of all documents, which training never sees."""
-    return F.crc32(id.cast("string").cast("binary")) % 5 == 0
+    """A fifth of all documents, which training never sees. Documents without an id are not among them."""
+    return F.coalesce(F.crc32(id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that are not held out."""
     docs = _table(spark, folder, "documents")
-    filters = train_filters(docs.where(~held_out(F.col("doc_id"))))
+    filters = train_filters(docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))))
     return identify_languages(docs.select("doc_id", "text"), filters).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 

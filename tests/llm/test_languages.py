@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from rigwatch.llm import languages
 from rigwatch.llm.languages import identify_languages, train_filters, with_known_language
 
 WORDS = {
@@ -43,3 +46,11 @@ def test_more_than_64_languages(spark):
     filters = train_filters(docs)
     assert filters.names == list(words)
     assert all(r.lang_pred == r.lang for r in identify_languages(docs, filters).collect())
+
+
+def test_slices_of_a_long_text_give_the_n_grams_of_the_whole(monkeypatch):
+    data = np.frombuffer("Über  den 12 Wolken, muss die Freiheit...  wohl grenzenlos sein!!".encode(), np.uint8)
+    whole = np.concatenate(list(languages._grams(data)))
+    for size in (1, 2, 3, 7, 16):
+        monkeypatch.setattr(languages, "SLICE_BYTES", size)
+        assert np.concatenate(list(languages._grams(data))).tolist() == whole.tolist()
