@@ -1,6 +1,8 @@
 """Stored results of the load jobs: clean reruns, reports, unresolved failures, pruning, time zones."""
 
 import datetime as dt
+import random
+import statistics
 import threading
 
 import pytest
@@ -100,6 +102,25 @@ def test_last_warning_is_strictly_earlier(spark):
     assert got == {10: ("2024-01-01T00:00:09_10", 1.0), 11: (None, None)}
 
 
+def test_last_warning_may_lie_days_back(spark):
+    rows = [("2024-01-01T10:00:00", 1, "A", 10, "WARNING", 1.0), ("2024-01-02T23:59:59", 1, "A", 10, "WARNING", 1.0)]
+    rows += [(t, 1, "A", 10, "ERROR", 1.0) for t in ("2024-01-02T08:00:00", "2024-01-03T00:00:00", "2024-01-09T00:00:00", "2024-01-01T09:00:00")]
+    events = silver(spark, rows)
+    got = analyses.last_warnings(events.where("type_msg = 'ERROR'"), events).orderBy("ts_utc").collect()
+    assert [r.lead_seconds for r in got] == [None, 22 * 3600, 1, 6 * 86400 + 1]
+
+
+def test_medians_equal_those_of_sorted_groups(spark):
+    draw = random.Random(4)
+    groups = {"many": 4001, "even": 3000, "few": 2, "one": 1}
+    rows = [(g, draw.gauss(0, 1)) for g, n in groups.items() for _ in range(n)]
+    rows += [("equal", float(draw.randrange(3))) for _ in range(3000)] + [("few", None), ("none", None)]
+    values = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    for accuracy in (100, 10_000):
+        got = {r.g: r.median for r in analyses.medians(values, ["g"], "v", accuracy).collect()}
+        assert got == {g: statistics.median(v for h, v in rows if h == g and v is not None) for g in (*groups, "equal")}
+
+
 def test_profile_leaves_out_readings_that_are_no_numbers(spark):
     rows = [(f"2024-01-01T00:00:0{i}", 1, "A", 10, "ERROR", v) for i, v in enumerate([1.0, 2.0, 6.0, 7.0, float("nan"), float("inf")])]
     row = analyses.reading_profile(silver(spark, rows)).first()
