@@ -24,7 +24,7 @@ from rigwatch.operators.dimensions import scan_sensors_csv as _scan_sensors
 from rigwatch.operators.sequencing import sequence
 from rigwatch.plans import analyses as A
 from rigwatch.plans import event_loads as ev
-from rigwatch.plans import corrections, jobs, layers
+from rigwatch.plans import completeness, corrections, jobs, layers, reliability
 from rigwatch.plans.pipeline import Refinement
 from rigwatch.plans.risk import failure_risk
 from rigwatch.session import scratch_path, temporary_stages
@@ -492,6 +492,27 @@ def sensor_reading_profile(spark: SparkSession, folder: str) -> DataFrame:
     return A.reading_profile(_refine(spark, folder).bronze)
 
 
+def failure_free_time(spark: SparkSession, folder: str) -> DataFrame:
+    return reliability.failure_free_time(_refine(spark, folder).silver)
+
+
+def sensors_failing_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reliability.sensors_failing_together(_refine(spark, folder).silver)
+
+
+def uncounted_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures in the log that no report counts, with the cause."""
+    refine = _refine(spark, folder)
+    return completeness.uncounted_failures(refine.run_lines, refine.bronze, refine.sensors, refine.equipment)
+
+
+def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each month's failure count was on each day that logs arrived."""
+    refine = _refine(spark, folder)
+    events = ev.first_run_events(ev.loadable_events(ev.dedupe_per_file(refine.run_accepted)))
+    return completeness.month_completeness(refine.d.stored_events, ev.unseen(events, refine.d.stored_events))
+
+
 def filter_report_by_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor ranking report filtered by the page's default patterns."""
     return R.filter_by_patterns(sensor_ranking_report(spark, folder), REPORT_FILTER)
