@@ -12,6 +12,8 @@ it is about to write, and only then writes to a :class:`LayerStore`:
   equipment; refuse to write anything while a failure does not resolve.
 * :func:`build_gold_summary` -- publish the gold snapshot from failure counts
   per sensor, to which each run adds the failures that silver gained.
+* :func:`merge_event_files` -- merge the small files that many loads leave in
+  bronze events.
 * :func:`refresh_all` -- the five stages in order, stopping at the first one
   that raises.
 
@@ -133,6 +135,12 @@ def _load_events(store: S.LayerStore, log_lines: DataFrame, stage: str, choose:
         return report_runs(store, stage, "log", counts.withColumn("status", F.when(F.col("_refused"), "bad_level").otherwise("loaded")), n)
 
 
+def merge_event_files(store: S.LayerStore) -> StageResult:
+    """Merge the small files of bronze events, day by day. No event is added, dropped or changed."""
+    n = store.merge_files(S.BRONZE_EVENTS)
+    return report_stage(store, "bronze_merge", n, 0)
+
+
 def load_silver_failures(store: S.LayerStore) -> StageResult:
     """Append bronze failures not yet in silver, with their equipment.
 
@@ -166,13 +174,15 @@ def new_failures(store: S.LayerStore, failures: DataFrame) -> DataFrame:
 def count_failures(store: S.LayerStore, table: str, total: str) -> DataFrame:
     """Bring a table that counts silver failures by its other columns up to date, and return it.
 
-    Failures written since the last count are added to it. After a correction of
+    These are columns of silver or ``hour_start``, the clock hour of the failure. Failures written since the last count are added to it. After a correction of
     silver, all are counted again.
     """
     last, since = store.last_write(S.SILVER_FAILURES), store.progress(table, S.SILVER_FAILURES)
     if last > since:
         keys = [c for c in S.columns(table) if c != total]
-        counts = store.read(S.SILVER_FAILURES, after=since, upto=last).groupBy(*keys).agg(F.count(F.lit(1)).alias(total))
+        hour = F.to_date("ts_utc").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ts_utc"))
+        counts = store.read(S.SILVER_FAILURES, after=since, upto=last).withColumn("hour_start", hour)
+        counts = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias(total))
         if not store.replaced_between(S.SILVER_FAILURES, since, last):
             counts = counts.unionByName(store.read(table)).groupBy(*keys).agg(F.sum(total).alias(total))
         store.replace(S.project(counts, table), table, {S.SILVER_FAILURES: last})

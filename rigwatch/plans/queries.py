@@ -206,6 +206,21 @@ def backfill_bronze_events(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(S.BRONZE_EVENTS, seed=False)
 
 
+def compact_event_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the log next to the events stored earlier, merge the table's files, and
+    return each day's events and files before and after."""
+    d = read_deliveries(spark, folder)
+    store = S.LayerStore(spark, scratch_path(spark, "store"))
+    store.append(d.stored_events.select(*ev.BRONZE_COLUMNS), S.BRONZE_EVENTS)
+    jobs.load_bronze_events(store, d.log_lines)
+    before = store.files(S.BRONZE_EVENTS)
+    jobs.merge_event_files(store)
+    days = store.read(S.BRONZE_EVENTS).groupBy(F.to_date("ts_utc").alias("day")).agg(F.count(F.lit(1)).alias("n_events"))
+    for label, files in (("files_before", before), ("files_after", store.files(S.BRONZE_EVENTS))):
+        days = days.join(files.groupBy(F.col(S.EVENT_DATE).alias("day")).agg(F.count(F.lit(1)).alias(label)), "day")
+    return days
+
+
 def inserted_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row the equipment documents and sensor files inserted, with its delivery."""
     refine = _refine(spark, folder)

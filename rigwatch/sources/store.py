@@ -2,7 +2,8 @@
 
 Every write of a table goes to a folder of its own, and once it is complete, a
 small notice in the table's ``writes`` folder makes it count. A write adds rows
-(loads) or replaces all earlier ones (gold snapshots, corrections). These
+(loads), replaces all earlier ones (gold snapshots, corrections) or merges the
+files of some days, which leaves the rows as they are. These
 notices are the one place that says what a table holds, for batch reads and for
 streams alike: a reader sees a write whole or not at all, and a stream goes on
 after a correction. A notice can also record how far the rows go that the write
@@ -22,6 +23,7 @@ import datetime as dt
 import json
 import uuid
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,6 +38,8 @@ SENSOR_COUNTS = "gold/sensor_failure_counts"
 SILVER_PENDING = "silver/pending_failures"
 SILVER_UNRESOLVED = "silver/unresolved_failures"
 LEADERBOARD = "gold/equipment_leaderboard"
+HOURLY_FAILURES = "gold/hourly_failures"
+ALERT_CHANGES = "gold/alert_changes"
 SALVAGED_EVENTS = "bronze/salvaged_events"
 SKIPPED_MOVES = "silver/skipped_sensor_moves"
 QUARANTINE_LINES = "quarantine/rejected_log_lines"
@@ -56,6 +60,9 @@ SCHEMAS = {
     "type_msg string, temperature float, vibration float, ts_utc timestamp_ntz",
     SILVER_UNRESOLVED: "id string, sensor_id bigint, equipment_id bigint",
     LEADERBOARD: "equipment_id bigint, name string, total_failures bigint",
+    HOURLY_FAILURES: "equipment_id bigint, name string, group_name string, hour_start timestamp_ntz, n_failures bigint",
+    ALERT_CHANGES: "equipment_id bigint, name string, group_name string, hour_start timestamp_ntz, n_failures bigint, "
+    "usual_failures double, status string, silver_write bigint",
     SALVAGED_EVENTS: "file_name string, id string, type_msg string, sensor_id bigint, temperature float, "
     "vibration float, ts_utc timestamp_ntz",
     SKIPPED_MOVES: "file_name string, line_no bigint, sensor_id bigint, equipment_id bigint",
@@ -70,10 +77,13 @@ SCHEMAS = {
 DATE_PARTITIONED = {BRONZE_EVENTS: "ts_utc", SILVER_FAILURES: "ts_utc"}
 EVENT_DATE = "event_date"
 NOTICE_SCHEMA = "number bigint, kind string, folder string"
+# Size to which the files of a day are merged.
+FILE_BYTES = 128 * 1024 * 1024
+MERGED = "merged-"
 
 
 class Write(NamedTuple):
-    """One write of a table. Its kind is 'add', 'replace' or, if it only records progress, 'mark'."""
+    """One write of a table. Its kind is 'add', 'replace', 'merge' or, if it only records progress, 'mark'."""
 
     number: int
     kind: str
@@ -126,7 +136,7 @@ class LayerStore:
         return f"{self.notices(table)}/{write.number:08d}.{write.kind}.{write.folder}.json"
 
     def _next(self, table: str, kind: str) -> Write:
-        return Write(self.last_write(table) + 1, kind, uuid.uuid4().hex)
+        return Write(self.last_write(table) + 1, kind, (MERGED if kind == "merge" else "") + uuid.uuid4().hex)
 
     def last_write(self, table: str) -> int:
         """The number of the latest write; 0 before the first."""
@@ -162,11 +172,40 @@ class LayerStore:
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    def _stored(self, table: str, after: int, upto: int | None) -> DataFrame | None:
+    def _folders(self, table: str, after: int = 0, upto: int | None = None) -> list[str]:
+        """The folders with the rows that were written after one write and up to another.
+
+        A merge holds the rows that earlier writes have for its days, and stands for
+        them when the whole table is read. Who reads on from some write gets each
+        row as it was first written, so a merge brings them nothing again.
+        """
         writes = [w for w in self._writes(table) if upto is None or w.number <= upto]
         base = max((w.number for w in writes if w.kind == "replace"), default=0)
         first = base if base > after else after + 1
-        folders = [f"{self.root}/{table}/write={w.folder}" for w in writes if w.number >= first and w.kind != "mark"]
+        unread = [w for w in writes if w.number >= first and w.kind != "mark"]
+        if after >= max(base, 1):
+            unread = [w for w in unread if w.kind != "merge"]
+        folders = {w: f"{self.root}/{table}/write={w.folder}" for w in unread}
+        if all(w.kind != "merge" for w in unread):
+            return list(folders.values())
+        current, merged = [], set()
+        for write in reversed(unread):
+            fs, path = self._fs(folders[write])
+            days = {d for st in fs.listStatus(path) if (d := st.getPath().getName()).startswith(EVENT_DATE)}
+            current += [f"{folders[write]}/{day}" for day in sorted(days - merged)]
+            merged |= days if write.kind == "merge" else set()
+        return current
+
+    def files(self, table: str) -> DataFrame:
+        """The current files of an event table with their ``event_date``, ``path`` and ``length`` in bytes."""
+        folders = self._folders(table)
+        if not folders:
+            return self.spark.createDataFrame([], f"{EVENT_DATE} date, path string, length bigint")
+        found = self.spark.read.format("binaryFile").option("basePath", f"{self.root}/{table}").load(folders)
+        return found.select(F.col(EVENT_DATE).cast("date"), "path", "length")
+
+    def _stored(self, table: str, after: int, upto: int | None) -> DataFrame | None:
+        folders = self._folders(table, after, upto)
         if not folders:
             return None
         schema = SCHEMAS[table] + (f", {EVENT_DATE} date" if table in DATE_PARTITIONED else "")
@@ -217,6 +256,29 @@ class LayerStore:
         """Publish ``df`` as the table's new complete contents; readers see the old rows or the new ones, never a mix."""
         return self._write(df, table, "replace", progress)
 
+    def merge_files(self, table: str, file_bytes: int = FILE_BYTES) -> int:
+        """Merge the files of each day of an event table that has more than its size needs.
+
+        Returns the number of rows written anew. Other days stay as they are, and so
+        do merged ones until rows are added to them. Readers and streams that
+        are under way go on with the files they know, which stay in place.
+        """
+        pieces = F.greatest(F.lit(1), F.floor(F.sum("length") / file_bytes))
+        done = F.bool_and(F.contains("path", F.lit(f"/write={MERGED}")))
+        days = self.files(table).groupBy(EVENT_DATE).agg(F.count(F.lit(1)).alias("files"), pieces.alias("pieces"), done.alias("done"))
+        crowded = [(r[EVENT_DATE], r.pieces) for r in days.where("files > pieces and not done").collect()]
+        if not crowded:
+            return 0
+        # each piece of a day is written by a task of its own
+        tasks = [0, *accumulate(n for _, n in crowded)]
+        plan = self.spark.createDataFrame([(d, n, first) for (d, n), first in zip(crowded, tasks)], f"{EVENT_DATE} date, pieces bigint, first bigint")
+        day = F.to_date(DATE_PARTITIONED[table])
+        rows = self._read(table, F.lit(False), F.col(EVENT_DATE).isin([d for d, _ in crowded]), seed=False)
+        rows = rows.withColumn(EVENT_DATE, day).join(plan, EVENT_DATE)
+        task = F.col("first") + F.pmod(F.xxhash64(columns(table)[0]), "pieces")
+        rows = rows.repartitionById(tasks[-1], task.cast("int"))
+        return self._write(rows.select(*columns(table)), table, "merge", None)
+
     def _write(self, df: DataFrame, table: str, kind: str, progress: dict[str, int] | None) -> int:
         write = self._next(table, kind)
         folder = f"{self.root}/{table}/write={write.folder}"
@@ -226,7 +288,8 @@ class LayerStore:
             # Rebalance by day: one file per day per write instead of one per
             # task and day, while adaptive execution still splits a hot day
             # into several files.
-            rows = rows.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table])).hint("rebalance", EVENT_DATE)
+            rows = rows.withColumn(EVENT_DATE, F.to_date(DATE_PARTITIONED[table]))
+            rows = rows if kind == "merge" else rows.hint("rebalance", EVENT_DATE)
             rows.write.partitionBy(EVENT_DATE).parquet(folder)
         else:
             rows.write.parquet(folder)
