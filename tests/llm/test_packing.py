@@ -4,13 +4,16 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
 from tokenizers import Tokenizer
 
 from rigwatch.llm.packing import pack_documents, packing_patterns
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
 
 
+@needs_tokenizer
 def test_round_trip(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdeñü'.,!1É") for _ in range(rng.randint(1, 9)))
@@ -54,6 +57,7 @@ def test_patterns_place_every_length(spark):
     assert placed == histogram and len(patterns) < 5000
 
 
+@needs_tokenizer
 def test_pieces_of_one_length_share_packs(spark):
     assert sum(count for count, _ in packing_patterns({300: 1000}, 4096)) == 77  # 13 in each
     docs = spark.createDataFrame([(i, "same words") for i in range(100)], "doc_id long, text string").repartition(3)
