@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from helpers import EVENT_SCHEMA, equipment_docs, line, log_lines, sensor_files
 
 from rigwatch.operators.quality import CheckFailed
+from rigwatch.operators.parsing import accepted_lines, parse_log_lines
 from rigwatch.plans import analyses, corrections, jobs, layers
+from rigwatch.plans import event_loads as ev
 from rigwatch.session import materialize, temporary_stages
 from rigwatch.sources import store as S
 from rigwatch.sources.deliveries import Deliveries
@@ -174,3 +176,23 @@ def test_a_job_keeps_its_intermediate_rows_while_another_ends(spark):
         started.set()
         assert ended.wait(60) and rows.count() == 5
     thread.join()
+
+
+def test_prepared_rows_count_once_they_are_published(spark, scratch):
+    store = S.LayerStore(spark, scratch)
+    event = ("a.txt", "2024-03-10T00:00:01_10", "ERROR", 10, 1.0, 2.0, dt.datetime(2024, 3, 10, 0, 0, 1))
+    rows = spark.createDataFrame([event], "file_name string, " + S.SCHEMAS[S.BRONZE_EVENTS])
+    prepared = store.prepare(rows, S.BRONZE_EVENTS)
+    assert [tuple(r) for r in prepared.rows.collect()] == [event] and store.read(S.BRONZE_EVENTS).isEmpty()
+    assert store.publish(prepared) == 1 and [tuple(r) for r in store.read(S.BRONZE_EVENTS).collect()] == [event[1:]]
+
+
+def test_first_run_is_chosen_from_lines_as_from_kept_events(spark):
+    times = ["2024-03-10 00:00:01", "2024-03-10 00:00:02"]
+    files = {FILE: [line(times[0], level, 10) for level in ("WARNING", "ERROR", "ERROR")], FILE.replace("u1", "u2"): [line(t, "WARNING", 10) for t in times]}
+    files[FILE.replace("u1", "u0")] = [line(times[0], "ERROR", 10), line(times[1], "INFO", 10)]
+    lines = accepted_lines(parse_log_lines(log_lines(spark, files)))
+    kept = ev.loadable_events(ev.dedupe_per_file(lines))
+    for choose in (ev.first_run_events, ev.best_events):
+        got = sorted(map(tuple, choose(ev.loadable_lines(lines)).collect()))
+        assert got == sorted(map(tuple, choose(kept).collect())) and len(got) == 2
