@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigwatch.functions.logline import event_id
 from rigwatch.operators.parsing import accepted_lines, parse_log_lines
 from rigwatch.plans import event_loads as ev
 from rigwatch.plans import jobs, layers
@@ -62,12 +63,14 @@ def withdraw_log_files(store: S.LayerStore, log_lines: DataFrame, withdrawn: Col
     rows restored as ``rows_inserted``.
     """
     with temporary_stages(store.spark):
-        accepted = accepted_lines(parse_log_lines(ev.log_files_only(log_lines)))
+        event = [c for c in ev.BRONZE_COLUMNS if c != "id"]
+        parsed = accepted_lines(parse_log_lines(ev.log_files_only(log_lines)))
+        # Parsed once. The event key follows from time and sensor.
+        parsed = materialize(parsed.select("file_name", "arrived_at", *event))
+        accepted = parsed.withColumn("id", event_id(F.col("ts_utc"), F.col("sensor_id")))
         touched = materialize(accepted.where(withdrawn).select("id").distinct())
-        rest = accepted.where(~withdrawn)
-        refused = ev.bad_level_lines(rest).select("file_name").distinct()
-        rest = rest.join(refused, "file_name", "left_anti").join(touched, "id", "left_semi")
-        due = ev.first_run_events(ev.dedupe_per_file(rest))
+        rest = ev.loadable_lines(accepted.where(~withdrawn))
+        due = ev.first_run_events(rest.join(touched, "id", "left_semi"))
         if S.BRONZE_EVENTS in store.seeds:
             due = ev.unseen(due, store.seeds[S.BRONZE_EVENTS])
         due = materialize(S.project(due, S.BRONZE_EVENTS))
