@@ -33,22 +33,24 @@ def salvage_refused_files(store: S.LayerStore, log_lines: DataFrame) -> jobs.Sta
     events are also listed with their file in the table of salvaged events.
     """
     with temporary_stages(store.spark):
-        accepted = accepted_lines(parse_log_lines(ev.log_files_only(log_lines)))
+        files = ev.log_files_only(log_lines)
+        accepted = accepted_lines(parse_log_lines(files))
         offending = materialize(ev.bad_level_lines(accepted).select("line_id", "file_name", "line_no", "value"))
         known = store.read(S.QUARANTINE_LINES).select("file_name", "line_id")
         rejected = offending.join(known, ["file_name", "line_id"], "left_anti").withColumn("reason", F.lit("bad_level"))
         store.append(S.project(rejected, S.QUARANTINE_LINES), S.QUARANTINE_LINES)
 
         refused = offending.select("file_name").distinct()
-        good = accepted.where(F.col("type_msg").isin(*ev.LEVELS)).join(refused, "file_name", "left_semi")
-        kept = materialize(ev.first_run_events(ev.dedupe_per_file(good)))
+        # Only lines of refused files are parsed again; their names are few beside the lines.
+        again = accepted_lines(parse_log_lines(files.join(F.broadcast(refused), "file_name", "left_semi")))
+        kept = materialize(ev.first_run_events(again.where(F.col("type_msg").isin(*ev.LEVELS))))
         stored = store.read_for_dates(S.BRONZE_EVENTS, S.event_days(kept))
         inserts = materialize(S.project(ev.unseen(kept, stored), S.SALVAGED_EVENTS))
         # Listed first: an interrupted run then finds its events unstored and only lists them once.
         store.append(ev.unseen(inserts, store.read(S.SALVAGED_EVENTS)).select(*inserts.columns), S.SALVAGED_EVENTS)
         n = store.append(S.project(inserts, S.BRONZE_EVENTS), S.BRONZE_EVENTS)
 
-        lines = log_lines.join(refused, "file_name", "left_semi")
+        lines = log_lines.join(F.broadcast(refused), "file_name", "left_semi")
         counts = ev.run_row_counts(lines, inserts).withColumn("status", F.lit("loaded"))
         return jobs.report_runs(store, "bronze_salvage", "log", counts, n)
 
