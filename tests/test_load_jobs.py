@@ -196,3 +196,18 @@ def test_first_run_is_chosen_from_lines_as_from_kept_events(spark):
     for choose in (ev.first_run_events, ev.best_events):
         got = sorted(map(tuple, choose(ev.loadable_lines(lines)).collect()))
         assert got == sorted(map(tuple, choose(kept).collect())) and len(got) == 2
+
+
+def test_compared_loads_tell_missing_and_changed_rows(spark, scratch):
+    one, other = (S.LayerStore(spark, f"{scratch}/{name}") for name in ("one", "other"))
+    at, nan = dt.datetime(2024, 3, 10, 0, 0, 1), float("nan")
+    for store, events in ((one, [("a", nan), ("b", 1.0), ("c", 1.0), ("c", 1.0)]), (other, [("a", nan), ("b", 2.0), ("c", 1.0)])):
+        rows = [(key, "ERROR", 10, value, 0.0, at) for key, value in events]
+        store.append(spark.createDataFrame(rows, S.SCHEMAS[S.BRONZE_EVENTS]), S.BRONZE_EVENTS)
+    one.append(spark.createDataFrame([(7, "f.txt", 1, " ", "blank")], S.SCHEMAS[S.QUARANTINE_LINES]), S.QUARANTINE_LINES)
+    compared = streams.compare_loads(one, other, ("one", "other"))
+    assert sorted(map(tuple, compared.collect())) == [
+        ("bronze", "a", 1, 1, True), ("bronze", "b", 1, 1, False), ("bronze", "c", 2, 1, False), ("quarantine", "7", 1, 0, False),
+    ]
+    # rows with all their values are shuffled once for each table
+    assert compared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 2
