@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pandas as pd
@@ -91,6 +91,17 @@ def random_strings(text: str, known: list[tuple[int, int, int]], allowed: re.Pat
     return found
 
 
+def secret_finder(allow: tuple[str, ...]) -> Callable[[str | None], list[tuple[int, int, int]]]:
+    """A function that gives the (start, kind, end) of all secrets of a text, in order."""
+    allowed = re.compile("|".join(f"(?:{a})" for a in allow) or r"(?!)")
+
+    def find(value: str | None) -> list[tuple[int, int, int]]:
+        known = known_secrets(value) if value else []
+        return sorted(known + random_strings(value, known, allowed)) if value else []
+
+    return find
+
+
 def find_secrets(docs: DataFrame, text: str = "text", allow: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Add ``secrets``: array of (kind, start, end), ordered by start and then kind.
 
@@ -103,36 +114,33 @@ def find_secrets(docs: DataFrame, text: str = "text", allow: tuple[str, ...] = A
     """
 
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        allowed = re.compile("|".join(f"(?:{a})" for a in allow) or r"(?!)")
+        find = secret_finder(allow)
         for column in texts:
-            out = []
-            for value in column:
-                known = known_secrets(value) if value else []
-                every = sorted(known + random_strings(value, known, allowed)) if value else []
-                out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in every])
-            yield pd.Series(out, dtype=object)
+            yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find(value)] for value in column], dtype=object)
 
     return docs.withColumn("secrets", F.pandas_udf(scan, "array<struct<kind:string,start:long,end:long>>")(F.col(text).cast("string")))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Replace each stretch of secrets in the text by ``mask``."""
-
-    def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        out = []
-        for value, first, last in zip(texts, starts, ends):
-            if value is None or not len(first):
-                out.append(value)
-                continue
-            parts, done = [], 0
-            for a, b in zip(first.tolist(), last.tolist()):
-                if a >= done:
-                    parts += [value[done:a], mask]
-                done = max(done, b)
-            out.append("".join([*parts, value[done:]]))
-        return pd.Series(out, dtype=object)
+    """Replace each stretch of secrets in the text by ``mask``.
+
+    Secrets are those of :func:`find_secrets`. They are found and replaced in one pass: a second one would keep
+    a second Python worker for each task, and send it all texts again.
+    """
+
+    def masked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = secret_finder(ALLOWED)
+        for column in texts:
+            out = []
+            for value in column:
+                parts, done = [], 0
+                for a, _, b in find(value):
+                    if a >= done:
+                        parts += [value[done:a], mask]
+                    done = max(done, b)
+                out.append("".join([*parts, value[done:]]) if parts else value)
+            yield pd.Series(out, dtype=object)
 
     numbered, name = apart(docs)
-    found = find_secrets(numbered, name[text])
-    masks = F.pandas_udf(masked, "string")(name[text], "secrets.start", "secrets.end")
-    return found.withColumn(name[text], masks).select(*name.values()).toDF(*docs.columns)
+    masks = F.pandas_udf(masked, "string")(F.col(name[text]).cast("string"))
+    return numbered.withColumn(name[text], masks).toDF(*docs.columns)

@@ -48,6 +48,12 @@ def test_spans_and_masks(spark):
     assert by_id[0] is None and by_id[4] == "[secret]'" and by_id[6] == "a [secret] b" and by_id[12] == "word " * 30000
 
 
+def test_masking_needs_one_python_worker_for_each_task(spark):
+    docs = spark.createDataFrame([(1, f"a {RANDOM} b")], "doc_id long, text string")
+    plan = mask_secrets(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_many_findings_in_one_text():
     text = " ".join(f"{HEX}{i:06x} {RANDOM}" for i in range(50_000))
     known = known_secrets(text)
