@@ -198,6 +198,18 @@ def test_first_run_is_chosen_from_lines_as_from_kept_events(spark):
         assert got == sorted(map(tuple, choose(kept).collect())) and len(got) == 2
 
 
+def test_inserts_from_stored_lines_equal_the_plan_and_move_events_once(spark):
+    times = ["2024-03-10 00:00:01", "2024-03-10 00:00:02", "2024-03-10 00:00:03"]
+    files = {FILE: [line(t, "WARNING", 10) for t in times[:2]], FILE.replace("u1", "u2"): [line(t, "ERROR", 10) for t in times]}
+    files[FILE.replace("u1", "u0")] = [line(times[2], "ERROR", 10), line(times[1], "INFO", 10)]
+    lines = accepted_lines(parse_log_lines(log_lines(spark, files)))
+    stored = lines.where("id = '2024-03-10T00:00:01_10'").select("id").distinct().localCheckpoint()
+    got = ev.plan_stored_inserts(lines.localCheckpoint(), stored)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ev.plan_bronze_inserts(lines, stored).collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert got.count() == 2 and plan.count("SortAggregate") == 2  # one choice, before and after its shuffle
+
+
 def test_compared_loads_tell_missing_and_changed_rows(spark, scratch):
     one, other = (S.LayerStore(spark, f"{scratch}/{name}") for name in ("one", "other"))
     at, nan = dt.datetime(2024, 3, 10, 0, 0, 1), float("nan")
