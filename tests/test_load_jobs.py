@@ -112,6 +112,16 @@ def test_last_warning_may_lie_days_back(spark):
     assert [r.lead_seconds for r in got] == [None, 22 * 3600, 1, 6 * 86400 + 1]
 
 
+def test_last_warnings_move_each_event_once_and_store_nothing(spark):
+    rows = [("2024-01-01T10:00:00", 1, "A", 10, "WARNING", 1.0), ("2024-01-01T10:00:05", 1, "A", 10, "ERROR", 1.0)]
+    events = silver(spark, rows)
+    again = events.where("type_msg = 'WARNING'").withColumn("id", F.lit("0"))  # a smaller id at the same time
+    found = analyses.last_warnings(events.where("type_msg = 'ERROR'"), events.unionByName(again))
+    assert [(r.warning_id, r.lead_seconds) for r in found.collect()] == [("0", 5.0)]
+    # the failures' own scan is in the plan: no stage was written and read again
+    assert "rigwatch/stage" not in found._jdf.queryExecution().toString()
+
+
 def test_medians_equal_those_of_sorted_groups(spark):
     draw = random.Random(4)
     groups = {"many": 4001, "even": 3000, "few": 2, "one": 1}
