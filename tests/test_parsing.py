@@ -6,7 +6,7 @@ import math
 import pytest
 from helpers import log_lines
 
-from rigwatch.operators.parsing import parse_log_lines, split_log_fields
+from rigwatch.operators.parsing import extract_metrics, parse_log_lines, split_log_fields, strip_line
 
 BASE = "[2021-03-04 05:06:07]\tERROR\tsensor[12]:\t(temperature\t81.25, vibration\t-40.5)"
 TS = dt.datetime(2021, 3, 4, 5, 6, 7)
@@ -100,3 +100,22 @@ def test_fields_are_split_at_the_first_three_tabs(spark):
     lines = spark.createDataFrame([*enumerate(values)], "line_id long, value string")
     got = {r.line_id: tuple(r)[1:] for r in split_log_fields(lines).collect()}
     assert got == {0: ("ERROR", "sensor[1]:", "(a\tb, c\td)\textra"), 1: (None,) * 3, 2: (None,) * 3, 3: (None,) * 3, 4: ("ERROR", "", "x")}
+
+
+def test_event_keys_are_made_only_for_those_who_read_them(spark):
+    parsed = parse_log_lines(log_lines(spark, {"f.txt": [BASE]}))
+    key = "concat("
+    assert key in parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert key not in parsed.drop("id")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_closed_and_open_ends_are_stripped_alike(spark):
+    # Made-up texts with and without brackets at their ends, and readings after other whitespace than tabs.
+    values = ["[a)", "(a)", " [a)", "[a)\u00a0", "(a) \n", "[a]\t", "(", ""]
+    lines = spark.createDataFrame([*enumerate(values)], "line_id long, value string")
+    assert {r.line_id: r.stripped for r in strip_line(lines).collect()} == {n: v.strip() for n, v in enumerate(values)}
+
+    metrics = ["(t\t1.5, v\t2)", "(t\t\u00a01.5, v\t2\u3000)", "(t 1.5\t, v\ta 2)", "(t\t1.5\u200b, v\t2\n)"]
+    lines = spark.createDataFrame([(n, f"[x]\tERROR\ts\t{m}") for n, m in enumerate(metrics)], "line_id long, value string")
+    got = {r.line_id: (r.temperature, r.vibration) for r in extract_metrics(lines).collect()}
+    assert got == {0: (1.5, 2.0), 1: (1.5, 2.0), 2: (1.5, 2.0), 3: (None, 2.0)}
