@@ -208,6 +208,29 @@ def test_first_run_is_chosen_from_lines_as_from_kept_events(spark):
         assert got == sorted(map(tuple, choose(kept).collect())) and len(got) == 2
 
 
+def test_new_events_by_day_are_the_unseen_ones_and_move_once(spark):
+    times = ["2024-03-10 00:00:01", "2024-03-10 00:00:02", "2024-03-11 00:00:03", "2024-3-11 0:0:4"]
+    files = {FILE: [line(t, "WARNING", 10) for t in times[:2]], FILE.replace("u1", "u2"): [line(t, "ERROR", 10) for t in times]}
+    lines = accepted_lines(parse_log_lines(log_lines(spark, files))).localCheckpoint()
+    # the second and third are made up: they look like keys of the events, but are others
+    ids = ["2024-03-10T00:00:01_10", "2024-03-10T00:00:02_010", "2024-3-11T0:0:4_10", "2024-02-30T00:00:01_10"]
+    stored = spark.createDataFrame([(i,) for i in ids], "id string").localCheckpoint()
+    for order, choose in ((ev.FIRST_RUN, ev.first_run_events), (ev.BEST_EVENT, ev.best_events)):
+        got, want = ev.new_events_by_day(lines.drop("id"), stored, order), ev.unseen(choose(lines), stored)
+        columns = ["file_name", *ev.BRONZE_COLUMNS]
+        assert sorted(map(tuple, got.select(columns).collect())) == sorted(map(tuple, want.select(columns).collect()))
+        assert got.count() == 3 and got.where("event_date = date(ts_utc)").count() == 3
+        assert got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange ") == 1
+
+
+def test_silver_load_moves_no_failures_to_compare_them_with_an_empty_table(spark, scratch):
+    store = S.LayerStore(spark, scratch)
+    rows = [("2024-03-10T00:00:01_10", "ERROR", 10, 1.0, 2.0, dt.datetime(2024, 3, 10, 0, 0, 1))]
+    found = jobs.new_failures(store, spark.createDataFrame(rows, S.SCHEMAS[S.BRONZE_EVENTS]))
+    assert [r.id for r in found.collect()] == [rows[0][0]]
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_inserts_from_stored_lines_equal_the_plan_and_move_events_once(spark):
     times = ["2024-03-10 00:00:01", "2024-03-10 00:00:02", "2024-03-10 00:00:03"]
     files = {FILE: [line(t, "WARNING", 10) for t in times[:2]], FILE.replace("u1", "u2"): [line(t, "ERROR", 10) for t in times]}
